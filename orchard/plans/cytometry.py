@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orchard.functions.tags import split_tokens
 from orchard.operators import kmeans
 from orchard.operators.selection import keep_smallest
+from orchard.session import checkpoint
 from orchard.sources.tables import table
 
 SCATTER_LOW, SCATTER_HIGH = 1, 150000
@@ -94,7 +95,7 @@ def trimmed_fit(points: DataFrame, k: int = K, seed: int = SEED, steps: int = ST
     if refit_on == "all":
         return kmeans.fit(points, MARKERS, starts, steps), points
     kept = trim(points, first).select("sample", *MARKERS)
-    kept = kept.checkpoint()
+    kept = checkpoint(kept)
     return kmeans.fit(kept, MARKERS, starts, steps), kept
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators import itemsets as I
-from orchard.session import scratch_path
+from orchard.session import checkpoint, scratch_path
 from orchard.sources import text
 from orchard.sources.tables import table
 
@@ -76,7 +76,7 @@ def mine(spark: SparkSession, patients: DataFrame, expression: DataFrame, max_si
     result, cached = I.frequent_itemsets(baskets, "patient", "gene", thresholds, groups,
                                          max_size, ones)
     try:
-        return result.checkpoint()
+        return checkpoint(result)
     finally:
         I.release(cached)
 

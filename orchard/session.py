@@ -10,9 +10,10 @@ session has none, which is the case in local tests.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -43,16 +44,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables."""
+    """The shared folder for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without either gets a fresh temporary folder;
+    elsewhere a missing setting is an error, since executors need a shared
+    folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and sc_dir.isDefined():
+        root = sc_dir.get()
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(or call ensure_checkpoint_dir in local runs)")
-    return root
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="orchard-checkpoint-")
+    return ensure_checkpoint_dir(spark, root)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint (written under the checkpoint root); cuts lineage
+    so that a lost executor recomputes from the written copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, local_dir: str) -> str:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from orchard.functions.contacts import (AS_OF, blank_to_null, is_valid_name, normalize_address,
                                         normalize_date, normalize_email, normalize_phone, strip)
 from orchard.operators.ordered import prefix_max
+from orchard.session import checkpoint
 
 FIELDS = ("name", "birthday", "phone", "email")
 OPTIONAL = ("phone", "email", "address")
@@ -226,7 +227,8 @@ def unknown_deletes(events: DataFrame) -> DataFrame:
 def lookups(events: DataFrame, parsed: DataFrame, as_of=AS_OF) -> DataFrame:
     """Answer every query against the table as it stood before its seq."""
     queries = parsed.filter(F.col("op") == "query").select("seq", "field", "value")
-    keyed = _keyed(events)
+    # the events feed three branches below; materialise them once
+    keyed = checkpoint(_keyed(events))
     adds = keyed.filter(F.col("op") == "add")
     keys = adds.select("lname", "birthday").distinct()
     phone_keys = adds.filter(F.col("phone").isNotNull()).select("lname", "birthday", "phone").distinct()

@@ -24,10 +24,15 @@ def split_tokens(text, sep: str = " ") -> Column:
     return F.filter(F.split(_col(text), re.escape(sep), -1), lambda t: t != F.lit(""))
 
 
-def is_place_tag(tag, path) -> Column:
-    """True when the tag equals, ignoring case, a path segment with '+' removed."""
-    segments = F.transform(F.split(_col(path), "/"),
-                           lambda s: F.lower(F.regexp_replace(s, "\\+", "")))
+def place_words(path) -> Column:
+    """Lower-cased path segments with '+' removed (compute once per path)."""
+    return F.split(F.lower(F.regexp_replace(_col(path), "\\+", "")), "/")
+
+
+def is_place_tag(tag, path=None, words=None) -> Column:
+    """True when the tag equals, ignoring case, a path segment with '+'
+    removed; pass ``words`` (see ``place_words``) to reuse them per photo."""
+    segments = _col(words) if words is not None else place_words(path)
     return F.coalesce(F.array_contains(segments, F.lower(_col(tag))), F.lit(False))
 
 
@@ -38,4 +43,6 @@ def is_year_tag(tag, low: int = YEAR_LOW, high: int = YEAR_HIGH) -> Column:
     ascii_only = F.regexp_replace(_col(tag), "[^\\x00-\\x7F]", "")
     trimmed = F.regexp_replace(ascii_only, "^\\s+|\\s+$", "")
     value = trimmed.try_cast("decimal(38,0)")
-    return F.coalesce(trimmed.rlike("^[0-9]+$") & value.between(low, high), F.lit(False))
+    full = F.coalesce(trimmed.rlike("^[0-9]+$") & value.between(low, high), F.lit(False))
+    # only a tag holding an ASCII digit can be a year; skip the rest cheaply
+    return F.when(F.coalesce(_col(tag).rlike("[0-9]"), F.lit(False)), full).otherwise(F.lit(False))

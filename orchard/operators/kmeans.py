@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.operators.partitioning import spread
+
 Centres = list[tuple[int, tuple[float, ...]]]
 
 
@@ -114,12 +116,7 @@ def fit(points: DataFrame, dims: Sequence[str], starts: Centres, steps: int = 10
     rerun resumes from the last saved step with the same result.
     """
     spark = points.sparkSession
-    cached = points.select(*dims)
-    cores = spark.sparkContext.defaultParallelism
-    if cached.rdd.getNumPartitions() < cores:
-        # spread a small input over the cores; large inputs already are
-        cached = cached.repartition(cores)
-    cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select(*dims)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres, first = list(starts), 0
         if state_path:

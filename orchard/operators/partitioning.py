@@ -1,0 +1,15 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over the cluster's cores before heavy
+    per-row work or an iterative fit.  A single small file arrives as one
+    partition; an input that already has at least as many partitions as
+    there are cores (any large input) is returned unchanged, so no shuffle
+    is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

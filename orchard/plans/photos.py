@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from orchard.functions.places import (LOCALITY_TYPE, NEIGHBOURHOOD_TYPE, locality_path,
                                       path_to_name)
-from orchard.functions.tags import is_place_tag, is_year_tag, split_tokens
+from orchard.functions.tags import is_place_tag, is_year_tag, place_words, split_tokens
+from orchard.operators.partitioning import spread
 from orchard.operators.ranking import top_k, top_n_per_group
 from orchard.sources.tables import table
 
@@ -74,9 +75,13 @@ def top_localities_of(counts: DataFrame, k: int = TOP_LOCALITIES) -> DataFrame:
 
 
 def surviving_tags(located: DataFrame) -> DataFrame:
-    """One row per tag occurrence that is neither a place nor a year tag."""
-    tags = located.select("locality_path", F.explode(split_tokens("tags")).alias("tag"))
-    return tags.filter(~is_place_tag("tag", "locality_path") & ~is_year_tag("tag"))
+    """One row per tag occurrence that is neither a place nor a year tag.
+    The path words are computed once per photo, before tags are exploded."""
+    tags = (spread(located)
+            .select("locality_path", place_words("locality_path").alias("__words"),
+                    F.explode(split_tokens("tags")).alias("tag")))
+    return (tags.filter(~is_place_tag("tag", words="__words") & ~is_year_tag("tag"))
+            .select("locality_path", "tag"))
 
 
 def tag_counts_of(located: DataFrame) -> DataFrame:

@@ -103,15 +103,14 @@ def run_neural_network(spark, src, out):
     preds = images.neural_network_images(spark, src)
     preds.write.mode("overwrite").parquet(f"{out}/predictions")
     preds = spark.read.parquet(f"{out}/predictions")
-    p_true = F.greatest(F.element_at("probabilities", F.col("label") + 1), F.lit(1e-7))
-    metrics = preds.agg(F.avg((F.col("label") == F.col("predicted_label")).cast("double")).alias("accuracy"),
-                        F.avg(-F.log(p_true)).alias("cross_entropy"))
+    from orchard.operators.evaluation import log_loss
+    accuracy = preds.agg(F.avg((F.col("label") == F.col("predicted_label")).cast("double")).alias("accuracy"))
+    metrics = accuracy.unionByName(log_loss(preds).withColumnRenamed("log_loss", "accuracy"))
     text.write_delimited(metrics, f"{out}/metrics", single_file=True)
 
 
 def _write_blocks(df: DataFrame, out: str) -> None:
-    blocks = K.export_blocks(df).orderBy("name", "birthday").select("block")
-    (blocks.coalesce(1).write.mode("overwrite").option("lineSep", "\r\n\r\n").text(out))
+    text.write_keyed_blocks(K.export_blocks(df), out)
 
 
 def run_maintain_contacts(spark, src, out):

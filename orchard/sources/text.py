@@ -93,3 +93,20 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "over
     if single_file:
         out = out.coalesce(1)
     out.write.mode(mode).option("sep", sep).option("header", False).csv(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a text file as (line_no, line) in file order.
+
+    ``line_no`` increases with file order (split index in the upper bits,
+    position within the split below), which is what ordered parsers such
+    as the keyword-block reader need; it is not consecutive."""
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
+                                        F.col("value").alias("line"))
+
+
+def write_keyed_blocks(blocks: DataFrame, path: str, order=("name", "birthday")) -> None:
+    """One text file of blocks (column ``block``) separated by a blank line
+    (CR LF line ends)."""
+    (blocks.orderBy(*order).select("block").coalesce(1)
+     .write.mode("overwrite").option("lineSep", "\r\n\r\n").text(path))

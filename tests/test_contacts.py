@@ -134,3 +134,12 @@ def test_snapshot_resume(spark, sf001):
     rest = P.parse_contact_commands(spark, sf001).filter(F.col("seq") > median)
     resumed = P.resume_from_snapshot(snap, rest)
     assert rows_of(resumed) == rows_of(P.maintain_contacts(spark, sf001))
+
+
+def test_read_raw_contact_file(spark, tmp_path):
+    # made-up contact file with CR LF line ends
+    path = tmp_path / "book.txt"
+    path.write_bytes(b"name Ann Lee\r\nbirthday 1-2-1990\r\n\r\nname Bo Ng\r\nbirthday 2-3-1980\r\n")
+    from orchard.sources.text import read_lines
+    got = K.blocks_of(read_lines(spark, str(path))).collect()
+    assert sorted((r.name, r.birthday) for r in got) == [("Ann Lee", "1-2-1990"), ("Bo Ng", "2-3-1980")]

@@ -49,3 +49,10 @@ def test_evaluation_consistent(spark, sf001):
     assert abs(overall.accuracy - diag / overall.n) < 1e-12
     model = V.class_mean_model(spark, sf001).collect()
     assert abs(sum(r.prior for r in model) - 1) < 1e-9
+
+
+def test_log_loss(spark):
+    df = spark.createDataFrame([(0, [0.5, 0.5]), (1, [1.0, 0.0])], "label int, probabilities array<double>")
+    import math
+    got = evaluation.log_loss(df).first().log_loss
+    assert abs(got - (-math.log(0.5) - math.log(1e-7)) / 2) < 1e-9

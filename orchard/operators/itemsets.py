@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orchard.session import checkpoint
+
 SUPPORT_FRACTION = 0.3
 MIN_CONFIDENCE = 0.6
 
@@ -62,9 +64,10 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, thresholds: Da
         if fk.isEmpty():
             break
         levels.append(fk)
-        current = ext.join(fk.select(*g, "items"), [*g, "items"], "left_semi") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(current)
+        # each level refers to the previous one twice (directly and through
+        # its counts); a reliable checkpoint keeps the plan from doubling per
+        # level and gives lost executors a written copy to restart from
+        current = checkpoint(ext.join(fk.select(*g, "items"), [*g, "items"], "left_semi"))
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)

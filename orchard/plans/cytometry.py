@@ -201,7 +201,7 @@ def measurement_clusters_refit_all(spark: SparkSession, root: str) -> DataFrame:
     return kmeans.summary_frame(spark, result, MARKERS)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------- result SQL (DuckDB)
 
 _VALID = "fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000"
 

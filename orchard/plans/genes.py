@@ -178,7 +178,7 @@ def itemset_file_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return text.read_itemsets(spark, folder)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------- result SQL (DuckDB)
 
 _TOKENS_SQL = """
 tok AS (

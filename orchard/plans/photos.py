@@ -198,7 +198,7 @@ def approx_top_locality_tags(spark: SparkSession, root: str, k: int = TOP_LOCALI
             .select("locality_path", "tag_rank", "tag", "est_count"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------- result SQL (DuckDB)
 # Each statement runs over views named after the tables and states what the
 # job of the same name returns; tests compare the two.
 

@@ -85,7 +85,7 @@ def vector_overall_metrics(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.overall_metrics(_holdout_predictions(spark, root))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------- result SQL (DuckDB)
 
 _MODEL_SQL = """
 lab AS (SELECT v.id, l.label, v.features FROM doc_vectors v JOIN doc_labels l USING (id)

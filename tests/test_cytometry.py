@@ -68,7 +68,7 @@ def test_researcher_example(spark, make_df, tables_of):
 @pytest.mark.parametrize("name", ["gated_measurement_points", "sample_valid_counts",
                                   "sample_researchers", "researcher_measurement_counts",
                                   "measurement_bounds", "initial_centres"])
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_result_sql(spark, sf001, name):
     sql = getattr(C, name.upper() + "_SQL")
     assert rows_of(getattr(C, name)(spark, sf001)) == duck_rows(sf001, sql, ["measurements", "experiments"])
 

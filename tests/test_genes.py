@@ -94,7 +94,7 @@ def test_approx_count(spark, sf001):
 @pytest.mark.parametrize("name", ["cancer_patients", "strong_gene_expression", "cancer_type_counts",
                                   "cancer_type_gene_counts", "cancer_patient_count",
                                   "frequent_gene_sets", "gene_rules"])
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_result_sql(spark, sf001, name):
     sql = getattr(G, name.upper() + "_SQL")
     got = rows_of(getattr(G, name)(spark, sf001))
     assert got == duck_rows(sf001, sql, ["patients", "gene_expression"])

@@ -35,7 +35,7 @@ def test_metrics_example(spark):
 
 
 @pytest.mark.parametrize("name", ["class_mean_scores", "classify_vectors", "vector_holdout_split"])
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_result_sql(spark, sf001, name):
     sql = getattr(V, name.upper() + "_SQL")
     assert rows_of(getattr(V, name)(spark, sf001)) == duck_rows(sf001, sql, ["doc_vectors", "doc_labels"])
 

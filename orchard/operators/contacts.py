@@ -82,17 +82,20 @@ def parse_commands(commands: DataFrame) -> DataFrame:
     query: 'FIELD VALUE' for name, birthday or phone; save.  Verbs ignore
     case; other lines are dropped."""
     t = strip(F.col("line"))
-    verb = F.lower(_first_word(t))
-    rest = _after_first_word(t)
-    parts = F.transform(F.split(rest, ";", -1), lambda p: strip(p))
+    # verb, rest and the parsed parts are computed once per line and reused
+    stage = commands.select("seq", F.lower(_first_word(t)).alias("verb"),
+                            _after_first_word(t).alias("rest"))
+    parts = F.transform(F.split("rest", ";", -1), lambda p: strip(p))
     kv = F.transform(parts, lambda p: F.struct(F.lower(_first_word(p)).alias("k"),
                                                _after_first_word(p).alias("v")))
+    stage = stage.withColumn("kv", F.when(F.col("verb") == "add", kv))
+    verb, rest = F.col("verb"), F.col("rest")
 
     def last_of(key: str) -> Column:
-        vals = F.filter(kv, lambda e: e["k"] == key)
+        vals = F.filter("kv", lambda e: e["k"] == key)
         return blank_to_null(F.try_element_at(vals, F.lit(-1))["v"])
 
-    addr_vals = F.filter(kv, lambda e: (e["k"] == "address") & (F.length(e["v"]) > 0))
+    addr_vals = F.filter("kv", lambda e: (e["k"] == "address") & (F.length(e["v"]) > 0))
     address = blank_to_null(F.array_join(F.transform(addr_vals, lambda e: e["v"]), " "))
     del_name = blank_to_null(strip(F.substring_index(rest, ";", 1)))
     del_bday = F.when(rest.contains(";"), blank_to_null(strip(
@@ -104,7 +107,7 @@ def parse_commands(commands: DataFrame) -> DataFrame:
     op = (F.when(is_add, "add").when(is_del, "delete").when(is_query, "query")
           .when(verb == "save", "save"))
     null = F.lit(None).cast("string")
-    return commands.select(
+    return stage.select(
         "seq", op.alias("op"),
         F.when(is_add, last_of("name")).when(is_del, del_name).otherwise(null).alias("name"),
         F.when(is_add, last_of("birthday")).when(is_del, del_bday).otherwise(null).alias("birthday"),

@@ -18,12 +18,12 @@ For the final table these maxima are one aggregation per key with partial
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.contacts import (AS_OF, blank_to_null, is_valid_name, normalize_address,
                                         normalize_date, normalize_email, normalize_phone, strip)
-from orchard.operators.ordered import prefix_max
+from orchard.operators.ordered import prefix_max, row_number_within
 from orchard.session import checkpoint
 
 FIELDS = ("name", "birthday", "phone", "email")
@@ -255,13 +255,11 @@ def lookups(events: DataFrame, parsed: DataFrame, as_of=AS_OF) -> DataFrame:
             .filter("present"))
     hits = hits.filter((F.col("field") != "phone")
                        | (F.col("phone") == normalize_phone(strip("value"))))
-    order = (F.when(F.col("field") == "name", F.struct(F.lit(None).cast("string").alias("a"),
-                                                       F.col("birthday").alias("b")))
-             .when(F.col("field") == "birthday", F.struct(F.col("name").alias("a"),
-                                                          F.lit(None).cast("date").alias("b")))
-             .otherwise(F.struct(F.col("name").alias("a"), F.col("birthday").alias("b"))))
-    w = Window.partitionBy("seq").orderBy(order)
-    ranked = hits.withColumn("match_rank", F.row_number().over(w)).select(
+    # sort keys: name lookups by birthday, birthday lookups by name, phone
+    # lookups by name then birthday
+    hits = (hits.withColumn("__k1", F.when(F.col("field") != "name", F.col("name")))
+            .withColumn("__k2", F.when(F.col("field") != "birthday", F.col("birthday"))))
+    ranked = row_number_within(hits, "seq", ["__k1", "__k2"], "match_rank").select(
         "seq", "field", "value", "match_rank", *CONTACT_COLUMNS)
     misses = queries.join(ranked.select("seq").distinct(), "seq", "left_anti").select(
         "seq", "field", "value", F.lit(None).cast("int").alias("match_rank"),

@@ -52,3 +52,33 @@ def prefix_max(df: DataFrame, keys: Sequence[str], phase: str | None, order: str
         out = out.withColumn(n, F.greatest(F.col(f"__w_{n}"), F.col(f"__c_{n}")))
     drop = ["__bucket"] + [f"__{p}_{n}" for n in names for p in ("v", "w", "c")]
     return out.drop(*drop)
+
+
+def row_number_within(df: DataFrame, group: str, order: Sequence[str], out: str = "rank",
+                      partitions: int | None = None) -> DataFrame:
+    """1-based position of each row within its ``group`` by ``order``
+    (ascending, nulls first), without sorting any group in one task.
+
+    Rows are range-partitioned on (group, order) - sampled bounds split even
+    a very large group across tasks - and numbered within each partition.
+    A table with one row per (group, partition) gives each partition's
+    offset within the group.  The partitioned, numbered rows are written by
+    a reliable checkpoint so that the numbering is fixed."""
+    from orchard.session import checkpoint
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, *order]
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys]) \
+        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys])
+    tagged = checkpoint(ranged.withColumn("__pid", F.spark_partition_id())
+                        .withColumn("__mid", F.monotonically_increasing_id()))
+    per = tagged.groupBy(group, "__pid").agg(F.count(F.lit(1)).alias("__n"),
+                                             F.min("__mid").alias("__first"))
+    # one row per (group, partition): at most the partition count per group
+    w = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select(group, "__pid", "__first",
+                         F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
+    joined = tagged.join(offsets, [group, "__pid"])
+    pos = F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1
+    return joined.withColumn(out, pos.cast("int")).drop("__pid", "__mid", "__first", "__offset")

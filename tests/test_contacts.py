@@ -143,3 +143,21 @@ def test_read_raw_contact_file(spark, tmp_path):
     from orchard.sources.text import read_lines
     got = K.blocks_of(read_lines(spark, str(path))).collect()
     assert sorted((r.name, r.birthday) for r in got) == [("Ann Lee", "1-2-1990"), ("Bo Ng", "2-3-1980")]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_row_number_within_matches_sort(spark, parts):
+    import random
+    from orchard.operators.ordered import row_number_within
+    rnd = random.Random(11)
+    # one hot group holding most rows, plus small ones and null keys
+    rows = [(0 if rnd.random() < 0.7 else rnd.randint(1, 5), rnd.choice([None, "a", "b", "c"]), i)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, k string, u int")
+    got = {(r.g, r.u): r.rank for r in row_number_within(df, "g", ["k", "u"], partitions=parts).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: ((r[1] is not None, r[1] or ""), r[2]))
+        for i, r in enumerate(mine):
+            want[(g, r[2])] = i + 1
+    assert got == want

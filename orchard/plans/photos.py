@@ -275,3 +275,29 @@ SELECT t.rank, t.locality, t.photo_count,
 FROM top t JOIN ranked r ON t.locality_path = r.locality_path
 GROUP BY t.rank, t.locality, t.photo_count
 """
+
+PLACE_LOCALITIES_SQL = "WITH " + _LOCALITIES_SQL + """
+SELECT l.place_id, l.p.t AS place_type_id, l.p.u AS place_url, n.locality_path, n.locality
+FROM loc l JOIN named n USING (place_id)
+"""
+
+PHOTOS_WITH_PLACES_SQL = """
+WITH best AS (
+  SELECT place_id, min({'no_url': place_url IS NULL, 'u': place_url, 't': place_type_id}) AS p
+  FROM places WHERE place_id <> '' GROUP BY place_id)
+SELECT ph.photo_id, ph.owner, ph.tags, ph.date_taken, ph.place_id, ph.accuracy,
+       b.p.t AS place_type_id, b.p.u AS place_url
+FROM photos ph LEFT JOIN best b ON ph.place_id = b.place_id
+"""
+
+PHOTO_TAGS_EXPLODED_SQL = """
+WITH t AS (SELECT photo_id, place_id, list_filter(string_split(tags, ' '), lambda x: x <> '') AS toks
+           FROM photos WHERE tags IS NOT NULL)
+SELECT photo_id, place_id, CAST(generate_subscripts(toks, 1) AS INT) AS position, unnest(toks) AS tag
+FROM t
+"""
+
+LOCALITY_ALL_PHOTO_COUNTS_SQL = "WITH " + _LOCALITIES_SQL.replace(
+    "WHERE ph.tags IS NOT NULL AND ph.tags <> ''", "") + """
+SELECT locality_path, locality, count(*) AS photo_count FROM located GROUP BY 1, 2
+"""

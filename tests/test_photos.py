@@ -66,7 +66,8 @@ def test_photos_with_places_keeps_unknown(spark, small):
 
 @pytest.mark.parametrize("name", ["locality_photo_counts", "top_localities",
                                   "locality_tag_counts", "locality_top_tags_all",
-                                  "top_locality_tags"])
+                                  "top_locality_tags", "place_localities", "photos_with_places",
+                                  "photo_tags_exploded", "locality_all_photo_counts"])
 def test_matches_result_sql(spark, sf001, name):
     sql = getattr(photos, name.upper() + "_SQL")
     assert rows_of(getattr(photos, name)(spark, sf001)) == duck_rows(sf001, sql, ["photos", "places"])

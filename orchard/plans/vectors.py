@@ -115,3 +115,62 @@ WITH lab AS (SELECT v.id, l.label FROM doc_vectors v JOIN doc_labels l USING (id
 h AS (SELECT least(2000, count(*) // 2) AS h FROM lab)
 SELECT id, label, row_number() OVER (ORDER BY id DESC) <= (SELECT h FROM h) AS is_holdout FROM lab
 """
+
+CLASS_MEAN_MODEL_SQL = "WITH " + _MODEL_SQL + """
+SELECT m.label, m.n, m.prior, list(p.m ORDER BY p.i) AS mean
+FROM model m JOIN pos p USING (label) GROUP BY m.label, m.n, m.prior
+"""
+
+_HOLDOUT_SQL = """
+lab AS (SELECT v.id, l.label, v.features FROM doc_vectors v JOIN doc_labels l USING (id)
+        WHERE v.features IS NOT NULL),
+h AS (SELECT least(2000, count(*) // 2) AS h FROM lab),
+split AS (SELECT *, row_number() OVER (ORDER BY id DESC) <= (SELECT h FROM h) AS is_holdout FROM lab),
+tr AS (SELECT * FROM split WHERE NOT is_holdout),
+pos AS (SELECT label, i, avg(x) AS m FROM (
+          SELECT label, generate_subscripts(features, 1) AS i, unnest(features) AS x FROM tr)
+        GROUP BY label, i),
+model AS (SELECT label, count(*) / sum(count(*)) OVER () AS prior FROM tr GROUP BY label),
+xs AS (SELECT id, generate_subscripts(features, 1) AS i, unnest(features) AS x
+       FROM split WHERE is_holdout),
+scores AS (
+  SELECT xs.id, m.label, log10(m.prior) + sum(log10(1.0 / (1.0 + abs(xs.x - p.m)))) AS score
+  FROM xs JOIN pos p ON p.i = xs.i JOIN model m ON m.label = p.label
+  GROUP BY xs.id, m.label, m.prior),
+pred AS (SELECT s.id, arg_max(s.label, (s.score, s.label)) AS predicted_label FROM scores s GROUP BY s.id),
+ev AS (SELECT split.label, pred.predicted_label FROM pred JOIN split USING (id))
+"""
+
+VECTOR_OVERALL_METRICS_SQL = "WITH " + _HOLDOUT_SQL + """
+SELECT count(*) AS n, avg(CASE WHEN label = predicted_label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN label = predicted_label THEN 1.0 ELSE 0.0 END) AS precision_micro,
+       avg(CASE WHEN label = predicted_label THEN 1.0 ELSE 0.0 END) AS recall_micro,
+       avg(CASE WHEN label = predicted_label THEN 1.0 ELSE 0.0 END) AS f1_micro
+FROM ev
+"""
+
+VECTOR_CONFUSION_MATRIX_SQL = "WITH " + _HOLDOUT_SQL + """,
+k AS (SELECT label AS l FROM ev UNION SELECT predicted_label FROM ev),
+c AS (SELECT label, predicted_label, count(*) AS n FROM ev GROUP BY 1, 2)
+SELECT a.l AS true_label, b.l AS predicted_label, coalesce(c.n, 0) AS n
+FROM k a CROSS JOIN k b LEFT JOIN c ON c.label = a.l AND c.predicted_label = b.l
+"""
+
+VECTOR_CLASSIFIER_EVALUATION_SQL = "WITH " + _HOLDOUT_SQL + """,
+k AS (SELECT label AS l FROM ev UNION SELECT predicted_label FROM ev),
+per AS (
+  SELECT k.l AS label,
+         count(*) FILTER (WHERE ev.label = k.l AND ev.predicted_label = k.l) AS tp,
+         count(*) FILTER (WHERE ev.label <> k.l AND ev.predicted_label = k.l) AS fp,
+         count(*) FILTER (WHERE ev.label = k.l AND ev.predicted_label <> k.l) AS fn,
+         count(*) FILTER (WHERE ev.label <> k.l AND ev.predicted_label <> k.l) AS tn,
+         count(*) AS rows
+  FROM k CROSS JOIN ev GROUP BY k.l),
+r AS (
+  SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM per)
+SELECT label, tp, fp, fn, tn, (tp + tn) / rows AS accuracy, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1,
+       tp + fn AS support
+FROM r
+"""

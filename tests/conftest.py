@@ -30,6 +30,14 @@ def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+def _exact(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_exact(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_exact(x) for x in v)
+    return v
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
@@ -40,8 +48,41 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b, tol=1e-9):
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse_key(row):
+    return repr(_coarse(row))
+
+
+class Rows(list):
+    """Rows compared as a multiset, doubles with a relative tolerance."""
+
+    def __eq__(self, other):
+        if len(self) != len(other):
+            return False
+        a = sorted(self, key=_coarse_key)
+        b = sorted(other, key=_coarse_key)
+        return all(_close(x, y) for x, y in zip(a, b))
+
+    __hash__ = None
+
+
 def rows_of(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return Rows(sorted((tuple(_exact(x) for x in r) for r in df.collect()), key=repr))
 
 
 def duck_rows(root, sql, tables):
@@ -49,7 +90,7 @@ def duck_rows(root, sql, tables):
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     res = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(x) for x in r) for r in res), key=repr)
+    return Rows(sorted((tuple(_exact(x) for x in r) for r in res), key=repr))
 
 
 @pytest.fixture

@@ -34,7 +34,9 @@ def test_metrics_example(spark):
     assert len(cm) == 9 and sum(r.n for r in cm) == 5
 
 
-@pytest.mark.parametrize("name", ["class_mean_scores", "classify_vectors", "vector_holdout_split"])
+@pytest.mark.parametrize("name", ["class_mean_scores", "classify_vectors", "vector_holdout_split",
+                                  "class_mean_model", "vector_overall_metrics",
+                                  "vector_confusion_matrix", "vector_classifier_evaluation"])
 def test_matches_result_sql(spark, sf001, name):
     sql = getattr(V, name.upper() + "_SQL")
     assert rows_of(getattr(V, name)(spark, sf001)) == duck_rows(sf001, sql, ["doc_vectors", "doc_labels"])

@@ -238,3 +238,42 @@ SELECT r.items AS antecedent, list_filter(s.items, lambda x: NOT list_contains(r
 FROM fs r JOIN fs s ON r.size < s.size AND list_has_all(s.items, r.items)
 WHERE CAST(s.support AS DOUBLE) / r.support >= 0.6
 """
+
+FREQUENT_GENE_SETS_ROW_SUPPORT_SQL = "WITH " + _BASKETS_SQL + """,
+r1 AS (SELECT [g.geneid] AS items, count(*) AS support
+       FROM tok t JOIN gene_expression g ON g.patientid = t.id
+       WHERE g.expression_value > CAST(1250000 AS FLOAT) GROUP BY g.geneid),
+s2 AS (SELECT [x.gene, y.gene] AS items, count(*) AS support FROM b x JOIN b y
+       ON x.patient = y.patient AND x.gene < y.gene GROUP BY x.gene, y.gene),
+s3 AS (SELECT [x.gene, y.gene, z.gene] AS items, count(*) AS support FROM b x
+       JOIN b y ON x.patient = y.patient AND x.gene < y.gene
+       JOIN b z ON y.patient = z.patient AND y.gene < z.gene GROUP BY x.gene, y.gene, z.gene),
+alls AS (SELECT * FROM r1 UNION ALL SELECT * FROM s2 UNION ALL SELECT * FROM s3)
+SELECT items, CAST(len(items) AS INT) AS size, support FROM alls, n WHERE support >= n.t
+"""
+
+CANCER_TYPE_GENE_SETS_SQL = "WITH " + _TOKENS_SQL + """,
+strong AS (SELECT DISTINCT patientid AS patient, geneid AS gene FROM gene_expression
+           WHERE expression_value > CAST(1250000 AS FLOAT)),
+b AS (SELECT DISTINCT t.disease, s.patient, s.gene FROM tok t JOIN strong s ON s.patient = t.id),
+n AS (SELECT disease, CAST(floor(0.3 * count(DISTINCT patient)) AS BIGINT) AS t FROM b GROUP BY disease),
+s1 AS (SELECT disease, [gene] AS items, count(*) AS support FROM b GROUP BY disease, gene),
+s2 AS (SELECT x.disease, [x.gene, y.gene] AS items, count(*) AS support FROM b x JOIN b y
+       ON x.disease = y.disease AND x.patient = y.patient AND x.gene < y.gene
+       GROUP BY x.disease, x.gene, y.gene),
+s3 AS (SELECT x.disease, [x.gene, y.gene, z.gene] AS items, count(*) AS support FROM b x
+       JOIN b y ON x.disease = y.disease AND x.patient = y.patient AND x.gene < y.gene
+       JOIN b z ON y.disease = z.disease AND y.patient = z.patient AND y.gene < z.gene
+       GROUP BY x.disease, x.gene, y.gene, z.gene),
+alls AS (SELECT * FROM s1 UNION ALL SELECT * FROM s2 UNION ALL SELECT * FROM s3)
+SELECT a.disease, a.items, CAST(len(a.items) AS INT) AS size, a.support
+FROM alls a JOIN n USING (disease) WHERE a.support >= n.t
+"""
+
+GENE_RULES_OVERLAP_SQL = "WITH fs AS (" + FREQUENT_GENE_SETS_SQL + """)
+SELECT r.items AS antecedent, s.items AS itemset,
+       list_filter(s.items, lambda x: NOT list_contains(r.items, x)) AS consequent,
+       CAST(s.support AS DOUBLE) / r.support AS confidence
+FROM fs r JOIN fs s ON r.size < s.size AND list_has_any(s.items, r.items)
+WHERE CAST(s.support AS DOUBLE) / r.support >= 0.6
+"""

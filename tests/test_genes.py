@@ -93,7 +93,9 @@ def test_approx_count(spark, sf001):
 
 @pytest.mark.parametrize("name", ["cancer_patients", "strong_gene_expression", "cancer_type_counts",
                                   "cancer_type_gene_counts", "cancer_patient_count",
-                                  "frequent_gene_sets", "gene_rules"])
+                                  "frequent_gene_sets", "gene_rules",
+                                  "frequent_gene_sets_row_support", "cancer_type_gene_sets",
+                                  "gene_rules_overlap"])
 def test_matches_result_sql(spark, sf001, name):
     sql = getattr(G, name.upper() + "_SQL")
     got = rows_of(getattr(G, name)(spark, sf001))

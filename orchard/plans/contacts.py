@@ -117,3 +117,60 @@ def contact_lookup_results(spark: SparkSession, root: str) -> DataFrame:
 def export_contact_blocks(spark: SparkSession, root: str) -> DataFrame:
     """The final table rendered as keyword blocks."""
     return K.export_blocks(maintain_contacts(spark, root))
+
+
+# ---------------------------------------------------- result SQL (DuckDB)
+
+_BLOCKS_SQL = r"""
+l AS (SELECT line_no, line, coalesce(regexp_matches(line, '^\s*$'), true) AS blank
+      FROM contact_book_lines),
+b AS (SELECT *, max(CASE WHEN blank THEN line_no END)
+                  OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prev_blank
+      FROM l),
+t AS (SELECT line_no, coalesce(prev_blank, -1) AS block,
+             regexp_replace(line, '^\s+|\s+$', '', 'g') AS txt FROM b WHERE NOT blank),
+w AS (SELECT line_no, block, txt, lower(regexp_extract(txt, '^(\S+)', 1)) AS word,
+             regexp_replace(regexp_extract(txt, '^\S+([\s\S]*)$', 1), '^\s+|\s+$', '', 'g') AS val
+      FROM t),
+blocks AS (
+  SELECT min(line_no) AS position,
+         nullif(arg_max(val, line_no) FILTER (WHERE word = 'name'), '') AS name,
+         nullif(arg_max(val, line_no) FILTER (WHERE word = 'birthday'), '') AS birthday,
+         nullif(arg_max(val, line_no) FILTER (WHERE word = 'phone'), '') AS phone,
+         nullif(arg_max(val, line_no) FILTER (WHERE word = 'email'), '') AS email,
+         nullif(string_agg(CASE WHEN word = 'address' THEN val
+                                WHEN word NOT IN ('name', 'birthday', 'phone', 'email') THEN txt END,
+                           ' ' ORDER BY line_no)
+                FILTER (WHERE (word = 'address' AND val <> '')
+                              OR word NOT IN ('name', 'birthday', 'phone', 'email', 'address')), '')
+           AS address
+  FROM w GROUP BY block)
+"""
+
+CONTACT_BOOK_BLOCKS_SQL = "WITH " + _BLOCKS_SQL + "SELECT * FROM blocks"
+
+VALIDATE_CONTACTS_SQL = "WITH " + _BLOCKS_SQL + r""",
+v AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(birthday, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+         THEN CAST(try_strptime(lpad(split_part(birthday, '-', 1), 2, '0') || '-' ||
+                                lpad(split_part(birthday, '-', 2), 2, '0') || '-' ||
+                                split_part(birthday, '-', 3), '%d-%m-%Y') AS DATE) END AS bd,
+    list_filter(string_split(regexp_replace(address, '^\s+|\s+$', '', 'g'), ','),
+                lambda p: upper(regexp_extract(p, '^\s*(\S+)', 1)) = 'NSW'
+                          AND length(regexp_extract(p, '^\s*\S+([\s\S]*)$', 1)) > 0) AS deciding
+  FROM blocks)
+SELECT position,
+       coalesce(regexp_full_match(name, '[A-Za-z ]+'), false)
+         AND bd IS NOT NULL AND bd < DATE '2024-01-01' AS accepted,
+       name,
+       CASE WHEN bd < DATE '2024-01-01' THEN bd END AS birthday,
+       CASE WHEN regexp_full_match(phone, '[0-9]+')
+            THEN CASE WHEN ltrim(phone, '0') = '' THEN '0' ELSE ltrim(phone, '0') END END AS phone,
+       CASE WHEN regexp_full_match(email, '[a-zA-Z0-9.!#$%&''*+/=?^_`{|}~-]+@((\[[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\])|(([a-zA-Z\-0-9]+\.)+[a-zA-Z]{2,}))')
+            THEN email END AS email,
+       CASE WHEN regexp_full_match(regexp_replace(regexp_extract(deciding[1], '^\s*\S+([\s\S]*)$', 1),
+                                                  '^\s+|\s+$', '', 'g'), '[ 0-9]+')
+            THEN address END AS address
+FROM v
+"""

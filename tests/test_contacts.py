@@ -161,3 +161,10 @@ def test_row_number_within_matches_sort(spark, parts):
         for i, r in enumerate(mine):
             want[(g, r[2])] = i + 1
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["contact_book_blocks", "validate_contacts"])
+def test_matches_result_sql(spark, sf001, name):
+    from tests.conftest import duck_rows
+    sql = getattr(P, name.upper() + "_SQL")
+    assert rows_of(getattr(P, name)(spark, sf001)) == duck_rows(sf001, sql, ["contact_book_lines"])

@@ -174,3 +174,39 @@ SELECT position,
             THEN address END AS address
 FROM v
 """
+
+PARSE_CONTACT_COMMANDS_SQL = r"""
+WITH c AS (
+  SELECT seq, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM contact_commands),
+v AS (
+  SELECT seq, lower(regexp_extract(t, '^(\S+)', 1)) AS verb,
+         regexp_replace(regexp_extract(t, '^\S+([\s\S]*)$', 1), '^\s+|\s+$', '', 'g') AS rest
+  FROM c),
+p AS (
+  SELECT *, list_transform(string_split(rest, ';'), lambda x: {
+              'k': lower(regexp_extract(regexp_replace(x, '^\s+|\s+$', '', 'g'), '^(\S+)', 1)),
+              'v': regexp_replace(regexp_extract(regexp_replace(x, '^\s+|\s+$', '', 'g'),
+                                                 '^\S+([\s\S]*)$', 1), '^\s+|\s+$', '', 'g')}) AS kv,
+         lower(regexp_extract(rest, '^(\S+)', 1)) AS qf
+  FROM v)
+SELECT seq,
+  CASE WHEN verb = 'add' THEN 'add' WHEN verb = 'delete' THEN 'delete'
+       WHEN verb = 'query' AND qf IN ('name', 'birthday', 'phone') THEN 'query'
+       WHEN verb = 'save' THEN 'save' END AS op,
+  CASE WHEN verb = 'add' THEN nullif(list_filter(kv, lambda e: e.k = 'name')[-1].v, '')
+       WHEN verb = 'delete' THEN nullif(regexp_replace(split_part(rest, ';', 1), '^\s+|\s+$', '', 'g'), '')
+  END AS name,
+  CASE WHEN verb = 'add' THEN nullif(list_filter(kv, lambda e: e.k = 'birthday')[-1].v, '')
+       WHEN verb = 'delete' AND contains(rest, ';')
+         THEN nullif(regexp_replace(regexp_extract(rest, '^[^;]*;([\s\S]*)$', 1), '^\s+|\s+$', '', 'g'), '')
+  END AS birthday,
+  CASE WHEN verb = 'add' THEN nullif(list_filter(kv, lambda e: e.k = 'phone')[-1].v, '') END AS phone,
+  CASE WHEN verb = 'add' THEN nullif(list_filter(kv, lambda e: e.k = 'email')[-1].v, '') END AS email,
+  CASE WHEN verb = 'add' THEN nullif(array_to_string(list_transform(
+         list_filter(kv, lambda e: e.k = 'address' AND e.v <> ''), lambda e: e.v), ' '), '') END AS address,
+  CASE WHEN verb = 'query' AND qf IN ('name', 'birthday', 'phone') THEN qf END AS field,
+  CASE WHEN verb = 'query' AND qf IN ('name', 'birthday', 'phone')
+       THEN regexp_replace(regexp_extract(rest, '^\S+([\s\S]*)$', 1), '^\s+|\s+$', '', 'g') END AS value
+FROM p
+WHERE verb IN ('add', 'delete', 'save') OR (verb = 'query' AND qf IN ('name', 'birthday', 'phone'))
+"""

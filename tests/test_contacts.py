@@ -163,8 +163,9 @@ def test_row_number_within_matches_sort(spark, parts):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["contact_book_blocks", "validate_contacts"])
+@pytest.mark.parametrize("name", ["contact_book_blocks", "validate_contacts", "parse_contact_commands"])
 def test_matches_result_sql(spark, sf001, name):
     from tests.conftest import duck_rows
     sql = getattr(P, name.upper() + "_SQL")
-    assert rows_of(getattr(P, name)(spark, sf001)) == duck_rows(sf001, sql, ["contact_book_lines"])
+    tables = ["contact_book_lines", "contact_commands"]
+    assert rows_of(getattr(P, name)(spark, sf001)) == duck_rows(sf001, sql, tables)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import class_mean, evaluation
+from orchard.session import checkpoint
 from orchard.sources.tables import table
 
 HOLDOUT_MAX = 2000
@@ -41,7 +42,8 @@ def _inputs(spark: SparkSession, root: str):
 
 def _holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     labelled, _ = labelled_and_unlabelled(*_inputs(spark, root))
-    split = holdout_split_of(labelled)
+    # the split feeds the count, the cutoff, the fit and the predictions
+    split = holdout_split_of(checkpoint(labelled))
     model = class_mean.fit(split.filter(~F.col("is_holdout")))
     return class_mean.predict(split.filter("is_holdout"), model)
 

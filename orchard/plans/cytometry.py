@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orchard.functions.tags import split_tokens
 from orchard.operators import kmeans
 from orchard.operators.selection import keep_smallest
 from orchard.session import checkpoint

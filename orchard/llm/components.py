@@ -1,0 +1,37 @@
+"""Connected components of a graph given as rows of links."""
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orchard.session import checkpoint
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Labels every node of `links` (columns a, b) with the smallest node that
+    it reaches: columns node, root.
+
+    Links are rewired in turns: nodes send their larger neighbours, then their
+    smaller ones, to the smallest node they know (Kiveris et al., 2014). Long
+    chains shrink by half each time, and no step needs the rows of one node in
+    one task beyond a minimum. A link of a node to itself adds the node alone.
+    """
+    edges = checkpoint(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        # larger neighbours (and the node itself) go to the smallest neighbour
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = (both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        # smaller neighbours go to the smallest of them
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+                                              .alias("a"), F.col("m").alias("b"))
+        edges = checkpoint(small.distinct())
+        new = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long")), F.count_if(F.col("a") == F.col("b"))).first()
+        if new == state:
+            break
+        state = new
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    roots = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+    return nodes.join(roots, "node", "left").select("node", F.least("node", "root").alias("root"))

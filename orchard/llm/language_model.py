@@ -3,7 +3,7 @@
 The tree (`context_tree`) is counted over every text that may be learnt from.
 Neither it nor the vocabulary is ever held whole: texts are dealt into blocks
 of bounded size, a block asks for the few entries that its own texts use, and
-those are joined to it by key.
+those are sent back to it.
 """
 from __future__ import annotations
 
@@ -103,27 +103,42 @@ def _score_block(tokens_seen: int, words_seen: int):
     return score
 
 
-def _whole(batches: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
+def _gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All entries of a partition as arrays: distinct keys in order with their
+    counts, and the blocks that use each."""
     held = [b for b in batches if len(b)]
-    if not held:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    rows = pd.concat(held)
-    order = np.argsort(rows["key"].to_numpy())
-    return rows["key"].to_numpy()[order], rows["n"].to_numpy()[order]
+    if held:
+        key, block, n = (np.concatenate([b[c].to_numpy() for b in held]) for c in ("key", "block", "n"))
+        order = np.argsort(key, kind="stable")
+        keys, uses = np.unique(key, return_counts=True)
+        counts = np.add.reduceat(n[order], np.cumsum(uses) - uses)
+        seen = counts[keys < 0]
+        yield pd.DataFrame({"tokens": [seen.sum()], "words": [np.count_nonzero(seen)], "keys": [keys.tobytes()],
+                            "counts": [counts.tobytes()], "uses": [uses.astype(np.int32).tobytes()],
+                            "blocks": [block[order].astype(np.int32).tobytes()]})
 
 
 def _crown_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    codes, counts = _whole(batches)
-    if len(codes):
-        yield pd.DataFrame(dict(zip(("key", "zeros", "ones", "below"), context_tree.crown_counts(codes, counts))))
-
-
-def _code_values(crown):
-    def value(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, counts = _whole(batches)
-        if len(codes):
-            yield pd.DataFrame({"key": codes, "value": context_tree.log10_probabilities(codes, counts, crown)})
-    return value
+    for batch in batches:
+        for keys, counts in zip(batch["keys"], batch["counts"]):
+            keys, counts = np.frombuffer(keys, np.int64), np.frombuffer(counts, np.int64)
+            if keys[-1] >= 0:
+                rows = context_tree.crown_counts(keys[keys >= 0], counts[keys >= 0])
+                yield pd.DataFrame(dict(zip(("key", "zeros", "ones", "below"), rows)))
+
+
+def _entry_rows(crown):
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                keys, value = np.frombuffer(row.keys, np.int64), np.frombuffer(row.counts, np.int64).astype(float)
+                codes = keys >= 0
+                if codes.any():
+                    value[codes] = context_tree.log10_probabilities(keys[codes], value[codes], crown)
+                uses = np.frombuffer(row.uses, np.int32)
+                yield pd.DataFrame({"block": np.frombuffer(row.blocks, np.int32), "key": keys.repeat(uses),
+                                    "value": value.repeat(uses)})
+    return entries
 
 
 def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text",
@@ -144,18 +159,15 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = rows.withColumn("block", text_blocks(rows, block_bytes, F.col("id"), F.col("text"))).groupBy("block")
-    asked = checkpoint(blocks.applyInPandas(_count_block, "block int, key long, n long"))
-    counts = checkpoint(asked.groupBy("key").agg(F.sum("n").alias("n")))
-    vocabulary = counts.filter("key < 0")
-    tokens_seen, words_seen = vocabulary.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    nearest = F.shiftright("key", 8 * (context_tree.DEPTH + 1 - context_tree.CROWN))
-    subtrees = counts.filter("key >= 0").repartition(nearest)
+    asked = blocks.applyInPandas(_count_block, "block int, key long, n long")
+    # codes of a subtree meet in one partition, and the checkpoint keeps partitions as they are
+    subtree = F.shiftright("key", 8 * (context_tree.DEPTH + 1 - context_tree.CROWN))
+    parts = checkpoint(asked.repartition(F.when(F.col("key") < 0, F.col("key")).otherwise(subtree)).mapInPandas(
+        _gather, "tokens long, words long, keys binary, counts binary, uses binary, blocks binary"))
+    tokens_seen, words_seen = parts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     # at most 256 contexts x 255 decisions, whatever the corpus
-    crown = (subtrees.mapInPandas(_crown_rows, "key long, zeros double, ones double, below double")
+    crown = (parts.mapInPandas(_crown_rows, "key long, zeros double, ones double, below double")
              .groupBy("key").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).toPandas())
     crown = context_tree.crown_mixture(*(crown[c].to_numpy() for c in crown.columns))
-    model = (subtrees.mapInPandas(_code_values(crown), "key long, value double")
-             .unionAll(vocabulary.select("key", F.col("n").cast("double"))))
-    entries = asked.select("block", "key").join(model, "key").groupBy("block")
+    entries = parts.mapInPandas(_entry_rows(crown), "block int, key long, value double").groupBy("block")
     return blocks.cogroup(entries).applyInPandas(_score_block(tokens_seen, words_seen), SCHEMA)

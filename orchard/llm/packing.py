@@ -140,7 +140,7 @@ def _pack_rows(path: str, window: int, end: int):
         ids: list = []
         tokens: list[bytes] = []
         for batch in batches:
-            for at, texts in chunks(batch["text"]):
+            for at, texts in chunks(batch["text"], 4_000_000):
                 ids += [None if pd.isna(i) else int(i) for i in batch["id"].iloc[at:at + len(texts)]]
                 tokens += [t + last for t in encoder.encode([t or "" for t in texts])]
                 if sum(map(len, tokens)) >= 4 * ROUND_TOKENS:

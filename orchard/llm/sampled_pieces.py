@@ -171,7 +171,7 @@ def encode_sampled(text: Column, key: Column, model_path: str, sharpness: float
         pieces = Pieces(model_path, sharpness)
         for texts, keys in batches:
             keys, ids = keys.to_numpy(np.int64), []
-            for start, part in chunks(texts):
+            for start, part in chunks(texts, 4_000_000):
                 ids += sample([t or "" for t in part], keys[start:start + len(part)].copy(), pieces)
             yield pd.Series(ids, dtype=object)
 

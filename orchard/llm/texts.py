@@ -15,7 +15,7 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
-def chunks(texts: Iterable[str | None], size: int = 4_000_000) -> Iterator[tuple[int, list[str | None]]]:
+def chunks(texts: Iterable[str | None], size: int = 1_000_000) -> Iterator[tuple[int, list[str | None]]]:
     """Consecutive texts in pieces of about `size` characters, each with the
     position of its first text, so that a long column is never expanded at once."""
     start, held, total = 0, [], 0

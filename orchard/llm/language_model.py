@@ -7,7 +7,6 @@ those are sent back to it.
 """
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,77 +25,44 @@ SCHEMA = ("id long, learnt boolean, n_bytes long, n_tokens long, n_known long, t
           "base_score double, score double, bits_per_byte double")
 
 
-def _word_key(word: bytes) -> int:
-    """A negative key, so that words and codes share one key column."""
-    return (xxhash.xxh64_intdigest(word) >> 1) - (1 << 63)
-
-
-def _plain(tokens: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
-    """Texts as the model reads them, words parted by one space and closed by
-    a line break, with the length of each."""
-    texts = [b" ".join(t) + END for t in tokens]
-    return texts, np.fromiter(map(len, texts), np.int64, len(texts))
+def _keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all tokens and codes of all bytes of some texts, each with the
+    number of them in every text. A token's key is a hash below zero, so that
+    both kinds fit one column. The model reads words with one space between
+    them and a line break behind the last."""
+    tokens = [[*words(t), END] for t in texts]
+    n_tokens = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for t in tokens for w in t), np.uint64, n_tokens.sum())
+    plain = [b" ".join(t[:-1]) + END for t in tokens]
+    n_bytes = np.fromiter(map(len, plain), np.int64, len(plain))
+    return (hashes | np.uint64(1 << 63)).view(np.int64), n_tokens, context_tree.codes(plain), n_bytes
 
 
 def _count_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Words and codes that a block uses, with their counts in texts to learn from."""
-    vocabulary: Counter[bytes] = Counter()
-    keys, counts = [], []
+    """Keys that a block uses, with their counts in texts to learn from."""
+    found = []
+    learn = rows["learn"].to_numpy(np.int64)
     for start, texts in chunks(rows["text"]):
-        learn = rows["learn"].to_numpy(bool)[start:start + len(texts)]
-        tokens = [words(t) for t in texts]
-        for token, seen in zip(tokens, learn):
-            if seen:
-                vocabulary.update(token)
-            else:
-                vocabulary.update(dict.fromkeys(token, 0))
-            vocabulary[END] += int(seen)
-        plain, lengths = _plain(tokens)
-        codes = context_tree.codes(plain)
-        learn = np.repeat(learn, lengths)
-        for part, known in ((codes[learn], 1), (codes[~learn], 0)):
-            distinct, n = np.unique(part, return_counts=True)
-            keys.append(distinct)
-            counts.append(n * known)
-    codes, n = sum_by_key(np.concatenate(keys), np.concatenate(counts))
-    named = np.fromiter(map(_word_key, vocabulary), np.int64, len(vocabulary))
-    return pd.DataFrame({"block": rows["block"].iloc[0], "key": np.concatenate([named, codes]),
-                         "n": np.concatenate([np.fromiter(vocabulary.values(), np.int64, len(vocabulary)), n])})
-
-
-class _Counts(dict):
-    """Training count of each word, found by its key on first use."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.by_key = dict(zip(keys.tolist(), values.tolist()))
-
-    def __missing__(self, word: bytes) -> float:
-        self[word] = count = self.by_key[_word_key(word)]
-        return count
+        named, n_tokens, codes, n_bytes = _keys(texts)
+        known = learn[start:start + len(texts)]
+        found.append(sum_by_key(np.concatenate([named, codes]), np.concatenate([known.repeat(n_tokens), known.repeat(n_bytes)])))
+    keys, counts = sum_by_key(*(np.concatenate(x) for x in zip(*found)))
+    return pd.DataFrame({"block": rows["block"].iloc[0], "key": keys, "n": counts})
 
 
 def _score_block(tokens_seen: int, words_seen: int):
     def score(rows: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         if rows.empty:
             return pd.DataFrame(columns=[c.split()[0] for c in SCHEMA.split(", ")])
-        key, value = entries["key"].to_numpy(), entries["value"].to_numpy()
-        counts = _Counts(key[key < 0], value[key < 0])
-        codes, logs = pd.Index(key[key >= 0]), value[key >= 0]
-        n_bytes, n_tokens, n_known, base, scores = [], [], [], [], []
+        index, value = pd.Index(entries["key"]), entries["value"].to_numpy()
+        parts = []
         for _, texts in chunks(rows["text"]):
-            tokens = [words(t) for t in texts]
-            for token in tokens:
-                token.append(END)
-                seen = np.fromiter(map(counts.__getitem__, token), float, len(token))
-                n_tokens.append(len(token))
-                n_known.append(np.count_nonzero(seen))
-                base.append(np.log10((seen + 1) / (tokens_seen + words_seen + 1)).sum())
-                token.pop()
-            plain, lengths = _plain(tokens)
-            found = logs[codes.get_indexer(context_tree.codes(plain))]
-            scores.append(np.add.reduceat(found, np.cumsum(lengths) - lengths))
-            n_bytes.append(lengths)
-        score, n_bytes = np.concatenate(scores), np.concatenate(n_bytes)
+            named, n_tokens, codes, n_bytes = _keys(texts)
+            counts, first = value[index.get_indexer(named)], np.cumsum(n_tokens) - n_tokens
+            base = np.add.reduceat(np.log10((counts + 1) / (tokens_seen + words_seen + 1)), first)
+            score = np.add.reduceat(value[index.get_indexer(codes)], np.cumsum(n_bytes) - n_bytes)
+            parts.append((n_bytes, n_tokens, np.add.reduceat((counts > 0).astype(int), first), base, score))
+        n_bytes, n_tokens, n_known, base, score = map(np.concatenate, zip(*parts))
         return pd.DataFrame({"id": rows["id"], "learnt": rows["learn"], "n_bytes": n_bytes, "n_tokens": n_tokens,
                              "n_known": n_known, "train_tokens": tokens_seen, "base_score": base, "score": score,
                              "bits_per_byte": -score * np.log2(10) / n_bytes})

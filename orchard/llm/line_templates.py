@@ -1,96 +1,72 @@
 """Removal of lines that follow a template found in several documents.
 
 Lines are parsed as a log parser does it (He et al., 2017), down a tree of
-fixed depth: first by their number of words, then by their leading words. The
-lines of a leaf share a template: words that most of them have at a place are
-fixed, the other places are variable. Words with digits are variable at once.
+fixed depth: by their number of words, then by their leading words, then by the
+rest. Two things are variable in a template: words with a digit, and one quarter
+of the words behind the leading ones, so a line ends at one leaf for each
+quarter left out and at one that holds all of it. Lines that meet at a leaf
+follow one template. A leaf is a hash, so the tree needs no memory of its own.
 """
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.session import checkpoint
-
-#: Leading words that lead to a leaf.
+#: Leading words, which are never variable.
 DEPTH = 3
-#: A line follows its leaf's template if so many of the words after the leading
-#: ones are as in the template, and at least so many words.
-LIKENESS, LEAST_WORDS = 0.7, 5
+#: Words that a line needs before a quarter of it may be variable.
+LEAST_WORDS = 8
+PARTS = 4
 FIELD = "<*>"
 
 
-def _parsed(line: Column) -> Column:
-    """A line's words with one space between them, and a field in place of each
-    word that holds a digit."""
-    line = F.trim(F.translate(line, "\t\r\f\v", "    "))
-    line = F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, " +", " ")).otherwise(line)
-    return F.when(line.rlike(r"\d"), F.regexp_replace(line, r"[^ \d]*\d[^ ]*", FIELD)).otherwise(line)
-
-
-def _count(line: Column, part: str) -> Column:
-    return (F.length(line) - F.length(F.replace(line, F.lit(part), F.lit("")))) / len(part)
+def _parsed(text: Column) -> Column:
+    """The lines of a text, words parted by one space, and a field in place of
+    each word with a digit. Lines of which fields are more than half stay as
+    they are, for numbers alone make no template."""
+    lines = F.transform(F.split(text, "\n"), lambda line: F.trim(F.translate(line, "\t\r\f\v", "    ")))
+    lines = F.transform(lines, lambda line: F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, " +", " "))
+                        .otherwise(line))
 
+    def generalised(line: Column) -> Column:
+        fields = F.regexp_replace(line, r"[^ \d]*\d[^ ]*", FIELD)
+        words, variable = F.size(F.split(fields, " ")), F.regexp_count(fields, F.lit(r"<\*>"))
+        return F.when(line.rlike(r"\d") & (2 * variable <= words), fields).otherwise(line)
 
-def line_keys(rows: DataFrame) -> DataFrame:
-    """One row for each line with a word of column `text`: `doc` as it stands in
-    `rows`, the line's position `at`, the parsed `line`, its `leaf` in the tree
-    and its `shape`, a hash. A line of which fields are more than half has the
-    shape of its own text."""
-    raw, line = F.col("raw"), F.col("line")
-    lines = rows.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "raw")).withColumn("line", _parsed(raw))
-    words = _count(line, " ") + 1
-    shape = F.when(2 * _count(line, FIELD) <= words, F.xxhash64(line)).otherwise(F.xxhash64(F.trim(raw)))
-    leaf = F.xxhash64(words, F.substring_index(line, " ", DEPTH))
-    return lines.filter("line <> ''").select("doc", "at", "line", leaf.alias("leaf"), shape.alias("shape"))
+    return F.transform(lines, generalised)
 
 
-def templates(lines: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Shapes that follow the template of their leaf: columns shape, template.
-
-    `leaves` (column leaf) names those with several shapes. Each distinct shape
-    has one vote on the word at each place; more than half of them fix it."""
-    shapes = (lines.filter(_count(F.col("line"), " ") + 1 >= DEPTH + LEAST_WORDS).join(leaves, "leaf")
-              .dropDuplicates(["leaf", "shape"]).select("leaf", "shape", F.split("line", " ").alias("words")))
-    places = shapes.select("leaf", "shape", F.posexplode("words").alias("place", "word")).filter(F.col("place") >= DEPTH)
-    votes = places.groupBy("leaf", "place", "word").agg(F.count("*").alias("votes"))
-    all_votes = votes.groupBy("leaf", "place").agg(F.sum("votes").alias("all"), F.max_by("word", "votes").alias("word"),
-                                                   F.max("votes").alias("votes"))
-    fixed = all_votes.filter(2 * F.col("votes") > F.col("all")).select("leaf", "place", "word")
-    alike = places.join(fixed, ["leaf", "place", "word"]).groupBy("leaf", "shape").agg(F.count("*").alias("alike"))
-    size = shapes.select("leaf", "shape", (F.size("words") - DEPTH).alias("rest"))
-    return (alike.join(size, ["leaf", "shape"])
-            .filter((F.col("alike") >= LIKENESS * F.col("rest")) & (F.col("alike") >= LEAST_WORDS))
-            .select("shape", F.col("leaf").alias("template")))
+def _leaves(words: Column) -> Column:
+    """Hashes of the paths that a line's words take down the tree."""
+    size = F.size(words)
+    part = F.ceil((size - DEPTH) / PARTS).cast("int")
+    whole = F.xxhash64(words)
+    cut = [F.xxhash64(size, F.lit(i), F.slice(words, 1, DEPTH + i * part), F.slice(words, DEPTH + 1 + (i + 1) * part, size))
+           for i in range(PARTS)]
+    return F.when(size >= LEAST_WORDS, F.array(whole, *cut)).otherwise(F.array(whole))
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Removes lines whose template is found in two documents or more.
+    """Removes lines whose template an earlier document holds too.
 
     The document with the smallest id keeps its lines, so that no content is
     lost; recurrences inside one document stay. All rows and columns of `docs`
-    are returned, with the text that is left; two columns are added, the number
-    of its `dropped_lines` and of `kept_lines` (lines with a word), replacing
-    columns of these names.
-
-    Null texts stay null and empty ones empty, both with no lines. Rows that are
-    equal in id and text are one document, rows without an id are documents that
-    come last. An empty table gives an empty result."""
-    doc = F.struct(F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("id"),
-                   F.xxhash64(id_column, text_column).alias("row"))
-    lines = line_keys(docs.select(doc.alias("doc"), F.col(text_column).alias("text")))
-    keys = checkpoint(lines.drop("line"))
-    leaves = keys.groupBy("leaf").agg(F.min("shape").alias("low"), F.max("shape").alias("high"))
-    found = templates(lines, leaves.filter("low < high").select("leaf"))
-    keys = keys.join(found, "shape", "left").select("doc", "at", F.coalesce("template", "shape").alias("template"))
-    holders = keys.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    recurring = holders.filter("first < last").select("template", "first")
-    again = F.col("first") < F.col("doc")
-    verdicts = (keys.join(recurring, "template", "left").groupBy("doc")
-                .agg(F.collect_list(F.when(again, F.col("at"))).alias("_dropped"), F.count("*").alias("_lines")))
+    are returned, with the text that is left and the number of its
+    `dropped_lines`, which replaces a column of that name.
+
+    Null texts stay null and empty ones empty. Rows with the same id are one
+    document, as are all rows without an id, which come last. An empty table
+    gives an empty result."""
+    own = F.xxhash64(id_column, text_column)
+    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("id"), own.alias("row"),
+                       F.posexplode(_parsed(F.col(text_column))).alias("at", "line")).filter("line <> ''")
+    lines = rows.select("id", "row", "at", F.split("line", " ").alias("words"))
+    leaves = lines.select("id", "row", "at", F.explode(_leaves(F.col("words"))).alias("leaf"))
+    shared = leaves.groupBy("leaf").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    dropped = (leaves.join(shared.drop("last"), "leaf").filter("id > first")
+               .groupBy("row").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("row", "_row"))
     left = F.array_join(F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
-    dropped = F.coalesce(F.size("_dropped"), F.lit(0))
-    names = [c for c in docs.columns if c not in ("dropped_lines", "kept_lines")]
-    return docs.withColumn("_doc", doc).join(verdicts.withColumnRenamed("doc", "_doc"), "_doc", "left").select(
-        *(F.when(dropped > 0, left).otherwise(F.col(c)).alias(c) if c == text_column else c for c in names),
-        dropped.alias("dropped_lines"), (F.coalesce("_lines", F.lit(0)) - dropped).alias("kept_lines"))
+    changed = F.when(F.col("_dropped").isNotNull(), left).otherwise(F.col(text_column)).alias(text_column)
+    return docs.withColumn("_row", own).join(dropped, "_row", "left").select(
+        *(changed if c == text_column else c for c in docs.columns if c != "dropped_lines"),
+        F.coalesce(F.size("_dropped"), F.lit(0)).alias("dropped_lines"))

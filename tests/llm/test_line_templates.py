@@ -2,15 +2,15 @@ from orchard.llm.line_templates import drop_recurring_lines
 
 
 def texts(df):
-    return {r.doc_id: (r.text, r.dropped_lines, r.kept_lines) for r in df.collect()}
+    return {r.doc_id: (r.text, r.dropped_lines) for r in df.collect()}
 
 
 def test_lines_of_an_earlier_document_go(docs_of):
     got = texts(drop_recurring_lines(docs_of([
         (1, "own words here\nshared footer of the site"), (2, "shared footer of the site\nother words"),
         (3, "nothing in common"), (4, "  shared   footer of the site  ")])))
-    assert got == {1: ("own words here\nshared footer of the site", 0, 2), 2: ("other words", 1, 1),
-                   3: ("nothing in common", 0, 1), 4: ("", 1, 0)}
+    assert got == {1: ("own words here\nshared footer of the site", 0), 2: ("other words", 1),
+                   3: ("nothing in common", 0), 4: ("", 1)}
 
 
 def test_fields_with_digits_and_other_variable_words(docs_of):
@@ -34,7 +34,7 @@ def test_odd_rows(docs_of, spark):
     assert got == sorted([(1, None, 0), (2, "", 0), (3, "\n \n", 0), (5, "one line of text", 0),
                           (5, "one line of text", 0), (None, "", 1), (7, "a b c\na b c", 0), (8, "word " * 50_000, 0)],
                          key=repr)
-    assert df.columns == ["doc_id", "text", "lang", "id", "score", "dropped_lines", "kept_lines"]
+    assert df.columns == ["doc_id", "text", "lang", "id", "score", "dropped_lines"]
     assert drop_recurring_lines(docs_of([])).count() == 0
 
 

@@ -23,8 +23,8 @@ from orchard.llm.texts import chunks, spaced_words
 #: Classes of lengths in the histogram.
 BINS = 64
 #: Tokens that are packed together; more are packed in several rounds.
-ROUND_TOKENS = 8_000_000
-REMEMBERED = 1_000_000
+ROUND_TOKENS = 4_000_000
+REMEMBERED = 700_000
 SCHEMA = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple[int, int, int]  # document, first token, length
@@ -39,21 +39,43 @@ class Encoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
-            split = ((json.load(file)["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
+            config = json.load(file)
+        split = ((config["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
         self.by_word = (split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True)
+        end = config["model"].get("end_of_word_suffix")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if end and piece.endswith(end)]] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [np.array(x.ids, "<u4") for x in found]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words by the hundred. Each word of letters has one token that
+        ends it, and so can be cut out again; others are encoded one by one."""
+        plain = [w for w in words if w.isalpha()]
+        groups = [plain[i:i + 100] for i in range(0, len(plain), 100)]
+        alone = [w for w in words if not w.isalpha()]
+        for start in range(0, len(groups), 50):
+            part = groups[start:start + 50]
+            for group, ids in zip(part, self._encode([" ".join(g) for g in part])):
+                cuts = np.flatnonzero(self.ends[ids]) + 1
+                if len(cuts) == len(group):
+                    data = ids.tobytes()
+                    self.update((w, data[4 * a:4 * b]) for w, a, b in zip(group, [0, *cuts.tolist()], cuts.tolist()))
+                else:
+                    alone += group
+        for start in range(0, len(alone), 5000):
+            part = alone[start:start + 5000]
+            self.update(zip(part, (ids.tobytes() for ids in self._encode(part))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
-            return self._encode(texts)
+            return [ids.tobytes() for ids in self._encode(texts)]
         if len(self) >= REMEMBERED:
             self.clear()
         split = [spaced_words(t) for t in texts]
-        new = list({w for words in split for w in words if w not in self})
-        self.update(zip(new, self._encode(new)))
+        self._learn([w for w in {w for words in split for w in words} if w not in self])
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
@@ -140,7 +162,7 @@ def _pack_rows(path: str, window: int, end: int):
         ids: list = []
         tokens: list[bytes] = []
         for batch in batches:
-            for at, texts in chunks(batch["text"], 4_000_000):
+            for at, texts in chunks(batch["text"]):
                 ids += [None if pd.isna(i) else int(i) for i in batch["id"].iloc[at:at + len(texts)]]
                 tokens += [t + last for t in encoder.encode([t or "" for t in texts])]
                 if sum(map(len, tokens)) >= 4 * ROUND_TOKENS:

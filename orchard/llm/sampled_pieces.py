@@ -44,7 +44,7 @@ class Pieces:
         self.short = []
         for size in range(1, 9):
             some = {int.from_bytes(p): i for p, i in ids.items() if len(p) == size}
-            self.short.append((pd.Index(np.array(list(some), np.uint64)), np.array(list(some.values()), np.int64)))
+            self.short.append((pd.Index(np.array(list(some), np.uint64)), np.array(list(some.values()), np.int32)))
         self.long: dict[int, list[tuple[bytes, int]]] = {}
         for piece, i in ids.items():
             if len(piece) > 8:
@@ -61,14 +61,14 @@ class Pieces:
             at = np.flatnonzero(place >= size)
             hit = index.get_indexer(number[at])
             at, hit = at[hit >= 0], hit[hit >= 0]
-            ends.append(at)
-            sizes.append(np.full(len(at), size))
+            ends.append(at.astype(np.int32))
+            sizes.append(np.full(len(at), size, np.int32))
             found.append(ids[hit])
         at = np.flatnonzero(place > 8)
         at = at[self.tails.get_indexer(number[at]) >= 0]
         more = [(end, len(piece), i) for end, n, room in zip(at.tolist(), number[at].tolist(), place[at].tolist())
                 for piece, i in self.long[n] if len(piece) <= room and text.endswith(piece, 0, end + 1)]
-        more = np.array(more, np.int64).reshape(-1, 3)
+        more = np.array(more, np.int32).reshape(-1, 3)
         return tuple(np.concatenate([*x, more[:, k]]) for k, x in enumerate((ends, sizes, found)))
 
 
@@ -86,7 +86,7 @@ class Lattice:
         joined = b"\0" + b"\0".join(words)  # node i stands after joined[i]
         place = np.arange(len(joined)) - np.repeat(begin, lengths + 1)
         ends, sizes, found = pieces.matches(joined, place)
-        order = np.lexsort((ends, place[ends]))  # all first cuts, all second cuts and so on
+        order = np.argsort(place[ends] * len(joined) + ends)  # all first cuts, all second cuts and so on
         ends, backs, found = ends[order], (ends - sizes)[order], found[order]
         weights, sums = np.log(pieces.weight[found]), np.zeros(len(joined))
         group = np.flatnonzero(np.r_[True, ends[1:] != ends[:-1]])
@@ -171,7 +171,7 @@ def encode_sampled(text: Column, key: Column, model_path: str, sharpness: float
         pieces = Pieces(model_path, sharpness)
         for texts, keys in batches:
             keys, ids = keys.to_numpy(np.int64), []
-            for start, part in chunks(texts, 4_000_000):
+            for start, part in chunks(texts):
                 ids += sample([t or "" for t in part], keys[start:start + len(part)].copy(), pieces)
             yield pd.Series(ids, dtype=object)
 

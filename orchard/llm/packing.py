@@ -9,8 +9,10 @@ cut to close the gaps, so hardly any padding remains.
 from __future__ import annotations
 
 import json
+import os
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,7 @@ class Encoder(dict):
     it holds those of each word seen, if white space never matters."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -79,6 +82,12 @@ class Encoder(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python process, which later tasks find with its words."""
+    return Encoder(path)
+
+
 def combinations(bins: int = BINS) -> np.ndarray:
     """One column for each set of at most three length classes that add up to
     `bins`; its rows count the classes 1 to `bins`."""
@@ -158,13 +167,13 @@ def _pack_rows(path: str, window: int, end: int):
         return pd.DataFrame(flat, columns=[c.split()[0] for c in SCHEMA.split(", ")]).astype({"id": "Int64"})
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, first = Encoder(path), TaskContext.get().partitionId() << 40
+        encode, first = encoder(path).encode, TaskContext.get().partitionId() << 40
         ids: list = []
         tokens: list[bytes] = []
         for batch in batches:
             for at, texts in chunks(batch["text"]):
                 ids += [None if pd.isna(i) else int(i) for i in batch["id"].iloc[at:at + len(texts)]]
-                tokens += [t + last for t in encoder.encode([t or "" for t in texts])]
+                tokens += [t + last for t in encode([t or "" for t in texts])]
                 if sum(map(len, tokens)) >= 4 * ROUND_TOKENS:
                     made = rows(ids, tokens, first)
                     first = int(made["sequence_id"].max()) + 1

@@ -10,6 +10,7 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from orchard.llm.texts import spaced_words
 
 #: Words whose count a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 
 def byte_letters() -> list[str]:
@@ -90,14 +91,20 @@ class TokenCounter(dict):
         return len(specials) + sum(sum(map(self.__getitem__, spaced_words(part))) for part in parts)
 
 
+@lru_cache(maxsize=1)
+def counter(path: str) -> TokenCounter:
+    """The counter of this Python process, which later tasks find with its words."""
+    return TokenCounter(path)
+
+
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """Number of tokens of a text; 0 for null and empty texts. The file must be
     readable at `tokenizer_path` on every machine."""
 
     @F.pandas_udf("long")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(tokenizer_path)
+        found = counter(tokenizer_path)
         for batch in texts:
-            yield pd.Series(np.fromiter((counter.count(t) if t else 0 for t in batch), np.int64, len(batch)))
+            yield pd.Series(np.fromiter((found.count(t) if t else 0 for t in batch), np.int64, len(batch)))
 
     return count(text)

@@ -104,7 +104,6 @@ def sequences_of(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """A sampled segmentation of every document, and whether it spells the text."""
     path = _tokenizer("piece_bpe_32k.model", tokenizers)
-    ids = sampled_pieces.encode_sampled(F.col("text"), F.col("doc_id"), path)
-    cut = table(spark, root, "documents").select("doc_id", "text", ids.alias("piece_ids"))
-    same = sampled_pieces.decode(F.col("piece_ids"), path) == F.coalesce("text", F.lit(""))
-    return cut.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("lossless"))
+    docs = table(spark, root, "documents")
+    cut = docs.select("doc_id", sampled_pieces.encode_sampled(F.col("text"), F.col("doc_id"), path).alias("cut"))
+    return cut.select("doc_id", F.col("cut.ids").alias("piece_ids"), F.size("cut.ids").alias("n_pieces"), "cut.lossless")

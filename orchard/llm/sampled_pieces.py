@@ -8,6 +8,7 @@ rerun gives the same pieces. Joining the pieces gives the text back, always.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -159,21 +160,36 @@ def sample(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarra
     return np.split(ids, np.cumsum(lengths)[:-1])
 
 
+@lru_cache(maxsize=2)
+def pieces_of(path: str, sharpness: float = 1.0) -> Pieces:
+    """The pieces of a model, read once in each Python process."""
+    return Pieces(path, sharpness)
+
+
+def spell(ids: np.ndarray, pieces: Pieces) -> str:
+    """The text that piece ids stand for."""
+    return b"".join(map(pieces.by_id.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
+
+
 def encode_sampled(text: Column, key: Column, model_path: str, sharpness: float = 1.0) -> Column:
-    """Ids of sampled pieces of a text, an array of integers.
+    """Sampled pieces of a text: a struct of their `ids` and of `lossless`,
+    whether these spell the text again.
 
     `key` (a long) seeds the draws: equal texts with equal keys get equal
     pieces, other keys other ones. A null key counts as 0. Null and empty texts
     have no pieces. The file must be readable at `model_path` on every machine."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        pieces = Pieces(model_path, sharpness)
+    @F.pandas_udf("ids array<int>, lossless boolean")
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        pieces = pieces_of(model_path, sharpness)
         for texts, keys in batches:
-            keys, ids = keys.to_numpy(np.int64), []
+            keys, ids, same = keys.to_numpy(np.int64), [], []
             for start, part in chunks(texts):
-                ids += sample([t or "" for t in part], keys[start:start + len(part)].copy(), pieces)
-            yield pd.Series(ids, dtype=object)
+                part = [t or "" for t in part]
+                found = sample(part, keys[start:start + len(part)].copy(), pieces)
+                same += [spell(i, pieces) == t for i, t in zip(found, part)]
+                ids += found
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "lossless": pd.Series(same, dtype=bool)})
 
     return encode(text, F.coalesce(key.cast("long"), F.lit(0)))
 
@@ -184,9 +200,8 @@ def decode(ids: Column, model_path: str) -> Column:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Pieces(model_path).by_id
+        pieces = pieces_of(model_path)
         for batch in batches:
-            yield pd.Series([b"".join(map(pieces.__getitem__, row.tolist()))[1:].decode("utf-8", "replace")
-                             if row is not None else "" for row in batch], dtype=object)
+            yield pd.Series([spell(row, pieces) if row is not None else "" for row in batch], dtype=object)
 
     return text(ids)

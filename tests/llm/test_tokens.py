@@ -87,9 +87,10 @@ def test_pack_documents(docs_of, word_file):
 def test_sampled_pieces_spell_the_text(docs_of, tokenizer):
     path = tokenizer("piece_bpe_32k.model")
     rows = [*enumerate(ODD), (50, None), (3, ODD[3])]
-    df = docs_of(rows).select("doc_id", "text", encode_sampled(F.col("text"), F.col("doc_id"), path).alias("ids"))
-    got = df.select("doc_id", "text", "ids", decode(F.col("ids"), path).alias("back")).collect()
-    assert len(got) == len(rows) and all(r.back == (r.text or "") for r in got)
+    df = docs_of(rows).select("doc_id", "text", encode_sampled(F.col("text"), F.col("doc_id"), path).alias("cut"))
+    df = df.select("doc_id", "text", "cut.*")
+    got = df.select("doc_id", "text", "ids", "lossless", decode(F.col("ids"), path).alias("back")).collect()
+    assert len(got) == len(rows) and all(r.lossless and r.back == (r.text or "") for r in got)
     assert len({tuple(r.ids) for r in got if r.doc_id == 3}) == 1
     assert docs_of([]).select(encode_sampled(F.col("text"), F.col("doc_id"), path)).count() == 0
 

@@ -53,9 +53,16 @@ class Encoder(dict):
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4") for x in found]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Encodes words by the hundred. Each word of letters has one token that
-        ends it, and so can be cut out again; others are encoded one by one."""
+        ends it, and so can be cut out again; others are encoded one by one. A
+        comma or full stop behind letters is a word of its own."""
+        ended = [w for w in words if w[-1] in ",." and w[:-1].isalpha()]
+        if ended:
+            words = words.difference(ended)
+            self._learn({part for w in ended for part in (w[:-1], w[-1])}.difference(self, words) | words)
+            self.update((w, self[w[:-1]] + self[w[-1]]) for w in ended)
+            return
         plain = [w for w in words if w.isalpha()]
         groups = [plain[i:i + 100] for i in range(0, len(plain), 100)]
         alone = [w for w in words if not w.isalpha()]
@@ -78,7 +85,7 @@ class Encoder(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         split = [spaced_words(t) for t in texts]
-        self._learn([w for w in {w for words in split for w in words} if w not in self])
+        self._learn(set().union(*split).difference(self))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 

@@ -135,7 +135,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
               .select("text", F.coalesce("confirmed", F.lit(False)).alias("confirmed"),
                       drawn("id", corpus_sample, total).alias("corpus"))
               .filter("confirmed OR corpus"))
-    rows = sample.coalesce(1).mapInPandas(_fit_rows(prior), "feature string, weight double")
+    rows = sample.repartition(1).mapInPandas(_fit_rows(prior), "feature string, weight double")
     return {r.feature: r.weight for r in rows.collect()} or {"": -10.0}
 
 

@@ -16,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     chains shrink by half each time, and no step needs the rows of one node in
     one task beyond a minimum. A link of a node to itself adds the node alone.
     """
-    edges = checkpoint(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = edges = checkpoint(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         # larger neighbours (and the node itself) go to the smallest neighbour

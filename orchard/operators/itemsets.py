@@ -42,6 +42,9 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, thresholds: Da
     """
     g = list(groups)
     t = thresholds.select(*g, "t")
+    if not g:  # one number: fetched once, not at every level
+        row = t.first()
+        t = F.lit(row["t"] if row is not None else None).cast("long")
     ones = (singleton_support if singleton_support is not None else
             baskets.groupBy(*g, item).agg(F.count(F.lit(1)).alias("support")))
     f1 = _with_threshold(ones, t, g).filter(F.col("support") >= F.col("t")).drop("t")
@@ -64,6 +67,8 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, thresholds: Da
         if fk.isEmpty():
             break
         levels.append(fk)
+        if size == max_size:
+            break
         # each level refers to the previous one twice (directly and through
         # its counts); a reliable checkpoint keeps the plan from doubling per
         # level and gives lost executors a written copy to restart from
@@ -75,12 +80,8 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, thresholds: Da
     return result, cached
 
 
-def _with_threshold(df: DataFrame, t: DataFrame, g: list[str]) -> DataFrame:
-    if g:
-        return df.join(t, g)
-    # one-row threshold table: attach its single value without a join
-    value = t.first()
-    return df.withColumn("t", F.lit(value["t"] if value is not None else None).cast("long"))
+def _with_threshold(df: DataFrame, t: DataFrame | Column, g: list[str]) -> DataFrame:
+    return df.join(t, g) if g else df.withColumn("t", t)
 
 
 def release(cached) -> None:

@@ -10,6 +10,7 @@ no points disappears for good, so k can shrink.
 
 from __future__ import annotations
 
+import hashlib
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -18,6 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.sources.tables import written
+
 Centres = list[tuple[int, tuple[float, ...]]]
 
 
@@ -95,9 +98,8 @@ def _save_state(spark: SparkSession, path: str, step: int, centres: Centres, dim
 
 
 def _load_state(spark: SparkSession, path: str):
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # no saved state yet
+    df = written(spark, path)
+    if df is None:
         return None
     last = df.agg(F.max("step")).first()[0]
     if last is None:
@@ -106,18 +108,28 @@ def _load_state(spark: SparkSession, path: str):
     return last, [(r["cluster_id"], tuple(r["centre"])) for r in rows]
 
 
+def _run_key(points: DataFrame, dims: Sequence[str], starts: Centres, steps: int) -> str:
+    """Names a run by its points, starts and steps, so that a run on other data
+    never resumes from these centres."""
+    content = points.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*dims)),
+                         F.sum(F.xxhash64(*dims).cast("decimal(38,0)"))).first()
+    return hashlib.md5(repr((tuple(map(str, content)), starts, steps)).encode()).hexdigest()
+
+
 def fit(points: DataFrame, dims: Sequence[str], starts: Centres, steps: int = 10,
         state_path: str | None = None) -> KMeansResult:
     """Run exactly ``steps`` Lloyd steps (no early stop) from ``starts``.
 
     With ``state_path`` the centres after every step are saved there, and a
-    rerun resumes from the last saved step with the same result.
+    rerun on the same points, starts and steps resumes from the last saved step
+    with the same result.
     """
     spark = points.sparkSession
     cached = points.select(*dims).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres, first = list(starts), 0
         if state_path:
+            state_path = f"{state_path}/{_run_key(cached, dims, centres, steps)}"
             saved = _load_state(spark, state_path)
             if saved is not None:
                 first, centres = saved

@@ -167,7 +167,10 @@ SELECT position,
        CASE WHEN bd < DATE '2024-01-01' THEN bd END AS birthday,
        CASE WHEN regexp_full_match(phone, '[0-9]+')
             THEN CASE WHEN ltrim(phone, '0') = '' THEN '0' ELSE ltrim(phone, '0') END END AS phone,
-       CASE WHEN regexp_full_match(email, '[a-zA-Z0-9.!#$%&''*+/=?^_`{|}~-]+@((\[[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\])|(([a-zA-Z\-0-9]+\.)+[a-zA-Z]{2,}))')
+       CASE WHEN len(string_split(email, '@')) = 2
+                 AND regexp_full_match(split_part(email, '@', 1), '[\w.!#$%&''*+/=?^`{|}~-]+')
+                 AND (regexp_full_match(split_part(email, '@', 2), '([A-Za-z\d-]+\.)+[A-Za-z]{2,}')
+                      OR regexp_full_match(split_part(email, '@', 2), '\[\d{1,3}(\.\d{1,3}){3}\]'))
             THEN email END AS email,
        CASE WHEN regexp_full_match(regexp_replace(regexp_extract(deciding[1], '^\s*\S+([\s\S]*)$', 1),
                                                   '^\s+|\s+$', '', 'g'), '[ 0-9]+')

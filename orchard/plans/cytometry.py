@@ -92,7 +92,7 @@ def trimmed_fit(points: DataFrame, k: int = K, seed: int = SEED, steps: int = ST
     starts = _box_starts(points, k, seed, True)
     first = kmeans.fit(points, MARKERS, starts, steps)
     if refit_on == "all":
-        return kmeans.fit(points, MARKERS, starts, steps), points
+        return first, points
     kept = trim(points, first).select("sample", *MARKERS)
     kept = checkpoint(kept)
     return kmeans.fit(kept, MARKERS, starts, steps), kept

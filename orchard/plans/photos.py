@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from orchard.functions.places import (LOCALITY_TYPE, NEIGHBOURHOOD_TYPE, locality_path,
                                       path_to_name)
 from orchard.functions.tags import is_place_tag, is_year_tag, place_words, split_tokens
-from orchard.operators.partitioning import spread
 from orchard.operators.ranking import top_k, top_n_per_group
 from orchard.sources.tables import table
 
@@ -53,19 +52,24 @@ def photos_with_places_of(photos: DataFrame, places: DataFrame) -> DataFrame:
         "place_type_id", "place_url")
 
 
+def _counted(photos: DataFrame, require_tags: bool) -> DataFrame:
+    return photos.filter(F.col("tags").isNotNull() & (F.col("tags") != "")) if require_tags else photos
+
+
 def located_photos(photos: DataFrame, places: DataFrame, require_tags: bool = True) -> DataFrame:
     """Photos matched to a locality: (locality_path, locality, tags)."""
-    p = photos.select("place_id", "tags")
-    if require_tags:
-        p = p.filter(F.col("tags").isNotNull() & (F.col("tags") != ""))
     loc = place_localities_of(places).select("place_id", "locality_path", "locality")
-    return p.join(loc, "place_id").select("locality_path", "locality", "tags")
+    return (_counted(photos, require_tags).select("place_id", "tags").join(loc, "place_id")
+            .select("locality_path", "locality", "tags"))
 
 
 def locality_counts_of(photos: DataFrame, places: DataFrame, require_tags: bool = True) -> DataFrame:
-    return (located_photos(photos, places, require_tags)
-            .groupBy("locality_path", "locality")
-            .agg(F.count(F.lit(1)).alias("photo_count")))
+    """Photos per locality. They are counted per place first, so the join sees
+    one row for each place instead of each photo."""
+    per_place = _counted(photos, require_tags).groupBy("place_id").agg(F.count(F.lit(1)).alias("n"))
+    loc = place_localities_of(places).select("place_id", "locality_path", "locality")
+    return (per_place.join(loc, "place_id").groupBy("locality_path", "locality")
+            .agg(F.sum("n").alias("photo_count")))
 
 
 def top_localities_of(counts: DataFrame, k: int = TOP_LOCALITIES) -> DataFrame:
@@ -77,7 +81,7 @@ def top_localities_of(counts: DataFrame, k: int = TOP_LOCALITIES) -> DataFrame:
 def surviving_tags(located: DataFrame) -> DataFrame:
     """One row per tag occurrence that is neither a place nor a year tag.
     The path words are computed once per photo, before tags are exploded."""
-    tags = (spread(located)
+    tags = (located
             .select("locality_path", place_words("locality_path").alias("__words"),
                     F.explode(split_tokens("tags")).alias("tag")))
     return (tags.filter(~is_place_tag("tag", words="__words") & ~is_year_tag("tag"))

@@ -7,6 +7,7 @@ names a particular folder.  Column selection and filters written after
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,3 +18,13 @@ def table_path(root: str, name: str) -> str:
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the folder ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

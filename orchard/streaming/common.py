@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.session import scratch_path
-from orchard.sources.tables import table
+from orchard.sources.tables import table, table_path, written
 
 
 @dataclass
@@ -26,15 +26,13 @@ class StreamPaths:
 def table_stream(spark: SparkSession, root: str, name: str, source: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name``: either every file under
-    ``source`` or the table file ``<name>.parquet`` of folder ``root``."""
+    ``source`` or the table itself, be it one file or a folder of part files."""
     schema = table(spark, root, name).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if source is None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-        return reader.load(root)
-    return reader.load(source)
+    # a pattern may match a single file, which a plain path of a stream may not be
+    return reader.load(source or f"{table_path(root, name)[:-1]}[t]")
 
 
 def run_to_end(df: DataFrame, paths: StreamPaths, write_batch: Callable[[DataFrame, int], None],
@@ -49,3 +47,9 @@ def overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
     return write
+
+
+def result_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table that a stream has written; empty if no row has arrived yet."""
+    found = written(spark, path)
+    return spark.createDataFrame([], like.schema) if found is None else found

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import contacts as K
-from orchard.sources.tables import table
+from orchard.sources.tables import table, written
 from orchard.streaming.common import StreamPaths, run_to_end, table_stream
 
 
@@ -35,8 +35,7 @@ def maintain_contacts_stream(spark: SparkSession, root: str, paths: StreamPaths
         (merged.select("birthday", *K.state_columns()).filter("present")
          .select(*K.CONTACT_COLUMNS).write.mode("overwrite").parquet(paths.output))
 
+    if written(spark, paths.output) is None:  # the loaded book is the table's first version
+        K.replay(book).write.parquet(paths.output)
     run_to_end(state, paths, write)
-    try:
-        return spark.read.parquet(paths.output)
-    except Exception:  # no command arrived: the table is the loaded book
-        return K.replay(book)
+    return spark.read.parquet(paths.output)

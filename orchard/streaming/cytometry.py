@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orchard.plans.cytometry import credit_researchers, is_valid
 from orchard.sources.tables import table
-from orchard.streaming.common import StreamPaths, run_to_end, table_stream
+from orchard.streaming.common import StreamPaths, result_table, run_to_end, table_stream
 
 
 def researcher_measurement_counts_stream(spark: SparkSession, root: str,
@@ -26,4 +26,4 @@ def researcher_measurement_counts_stream(spark: SparkSession, root: str,
         credit_researchers(batch, experiments).write.mode("overwrite").parquet(paths.output)
 
     run_to_end(per_sample, paths, write)
-    return spark.read.parquet(paths.output)
+    return result_table(spark, paths.output, credit_researchers(per_sample, experiments))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orchard.plans.photos import place_localities_of
 from orchard.sources.tables import table
-from orchard.streaming.common import StreamPaths, overwrite_table, run_to_end, table_stream
+from orchard.streaming.common import StreamPaths, overwrite_table, result_table, run_to_end, table_stream
 
 
 def locality_photo_counts_stream(spark: SparkSession, root: str, paths: StreamPaths | None = None,
@@ -24,4 +24,4 @@ def locality_photo_counts_stream(spark: SparkSession, root: str, paths: StreamPa
               .join(places, "place_id")
               .groupBy("locality_path", "locality").agg(F.count(F.lit(1)).alias("photo_count")))
     run_to_end(counts, paths, overwrite_table(paths.output))
-    return spark.read.parquet(paths.output)
+    return result_table(spark, paths.output, counts)

@@ -35,3 +35,18 @@ def test_stream_equals_batch_and_restarts(spark, sf0001, tmp_path, job, batch, n
 def test_stream_reads_table_file(spark, sf0001):
     got = rows_of(sp.locality_photo_counts_stream(spark, sf0001))
     assert got == rows_of(photos.locality_photo_counts(spark, sf0001))
+
+
+@pytest.mark.parametrize("job,batch,name", [
+    (sp.locality_photo_counts_stream, photos.locality_photo_counts, "photos"),
+    (sy.researcher_measurement_counts_stream, cytometry.researcher_measurement_counts, "measurements"),
+    (sc.maintain_contacts_stream, contacts.maintain_contacts, "contact_commands"),
+])
+@pytest.mark.parametrize("rows", ["all", "none"])
+def test_stream_reads_tables_that_are_folders(spark, sf0001, tmp_path, job, batch, name, rows):
+    root = tmp_path / "tables"
+    for other in ("photos", "places", "measurements", "experiments", "contact_commands", "contact_book_lines"):
+        df = spark.read.parquet(f"{sf0001}/{other}.parquet")
+        df = df.limit(0) if rows == "none" and other == name else df
+        df.repartition(3).write.parquet(f"{root}/{other}.parquet")
+    assert rows_of(job(spark, str(root))) == rows_of(batch(spark, str(root)))

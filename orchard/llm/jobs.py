@@ -106,4 +106,4 @@ def sampled_segmentations(spark: SparkSession, root: str, tokenizers: str | None
     path = _tokenizer("piece_bpe_32k.model", tokenizers)
     docs = table(spark, root, "documents")
     cut = docs.select("doc_id", sampled_pieces.encode_sampled(F.col("text"), F.col("doc_id"), path).alias("cut"))
-    return cut.select("doc_id", F.col("cut.ids").alias("piece_ids"), F.size("cut.ids").alias("n_pieces"), "cut.lossless")
+    return cut.select("doc_id", F.col("cut.ids").alias("piece_ids"), (F.octet_length("cut.ids") / 4).cast("int").alias("n_pieces"), "cut.lossless")

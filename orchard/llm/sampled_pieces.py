@@ -172,14 +172,14 @@ def spell(ids: np.ndarray, pieces: Pieces) -> str:
 
 
 def encode_sampled(text: Column, key: Column, model_path: str, sharpness: float = 1.0) -> Column:
-    """Sampled pieces of a text: a struct of their `ids` and of `lossless`,
-    whether these spell the text again.
+    """Sampled pieces of a text: a struct of their `ids`, little-endian 32-bit
+    integers, and of `lossless`, whether these spell the text again.
 
     `key` (a long) seeds the draws: equal texts with equal keys get equal
     pieces, other keys other ones. A null key counts as 0. Null and empty texts
     have no pieces. The file must be readable at `model_path` on every machine."""
 
-    @F.pandas_udf("ids array<int>, lossless boolean")
+    @F.pandas_udf("ids binary, lossless boolean")
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         pieces = pieces_of(model_path, sharpness)
         for texts, keys in batches:
@@ -188,20 +188,20 @@ def encode_sampled(text: Column, key: Column, model_path: str, sharpness: float
                 part = [t or "" for t in part]
                 found = sample(part, keys[start:start + len(part)].copy(), pieces)
                 same += [spell(i, pieces) == t for i, t in zip(found, part)]
-                ids += found
+                ids += [i.astype("<i4").tobytes() for i in found]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "lossless": pd.Series(same, dtype=bool)})
 
     return encode(text, F.coalesce(key.cast("long"), F.lit(0)))
 
 
 def decode(ids: Column, model_path: str) -> Column:
-    """The text that an array of piece ids spells. No pieces spell an empty text,
-    null ids too."""
+    """The text that piece ids, as `encode_sampled` gives them, spell. No pieces
+    spell an empty text, null ids too."""
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = pieces_of(model_path)
         for batch in batches:
-            yield pd.Series([spell(row, pieces) if row is not None else "" for row in batch], dtype=object)
+            yield pd.Series([spell(np.frombuffer(row, "<i4"), pieces) if row is not None else "" for row in batch], dtype=object)
 
     return text(ids)

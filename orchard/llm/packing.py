@@ -13,6 +13,7 @@ import os
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ Piece = tuple[int, int, int]  # document, first token, length
 
 class Encoder(dict):
     """Token ids of texts as little-endian unsigned 32-bit integers. As a dict
-    it holds those of each word seen, if white space never matters."""
+    it holds those of each word seen, if white space and capitals never matter."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
@@ -44,7 +45,8 @@ class Encoder(dict):
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         split = ((config["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
-        self.by_word = (split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True)
+        self.by_word = ((split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True)
+                        and '"Lowercase"' in json.dumps(config["normalizer"]))
         end = config["model"].get("end_of_word_suffix")
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if end and piece.endswith(end)]] = True
@@ -55,13 +57,21 @@ class Encoder(dict):
 
     def _learn(self, words: set[str]) -> None:
         """Encodes words by the hundred. Each word of letters has one token that
-        ends it, and so can be cut out again; others are encoded one by one. A
-        comma or full stop behind letters is a word of its own."""
-        ended = [w for w in words if w[-1] in ",." and w[:-1].isalpha()]
-        if ended:
-            words = words.difference(ended)
-            self._learn({part for w in ended for part in (w[:-1], w[-1])}.difference(self, words) | words)
-            self.update((w, self[w[:-1]] + self[w[-1]]) for w in ended)
+        ends it, and so can be cut out again; others are encoded one by one.
+        Capitals count as small letters, and signs behind letters as a word of
+        their own."""
+        parts = {}
+        for word in words:
+            stem = word.rstrip(punctuation)
+            small = stem.lower()
+            if not stem.isascii():  # some capitals turn into a letter and a sign
+                small = stem if small.isalpha() else ""
+            if small.isalpha() and small != word:
+                parts[word] = small, word[len(stem):]
+        if parts:
+            rest = words.difference(parts)
+            self._learn(rest | {p for pair in parts.values() for p in pair if p and p not in self})
+            self.update((w, self[stem] + self[signs] if signs else self[stem]) for w, (stem, signs) in parts.items())
             return
         plain = [w for w in words if w.isalpha()]
         groups = [plain[i:i + 100] for i in range(0, len(plain), 100)]
@@ -85,8 +95,13 @@ class Encoder(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         split = [spaced_words(t) for t in texts]
-        self._learn(set().union(*split).difference(self))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        found = [list(map(self.get, words)) for words in split]
+        new = [[i for i, ids in enumerate(known) if ids is None] for known in found]
+        self._learn({words[i] for words, places in zip(split, new) for i in places})
+        for words, known, places in zip(split, found, new):
+            for i in places:
+                known[i] = self[words[i]]
+        return [b"".join(known) for known in found]
 
 
 @lru_cache(maxsize=1)

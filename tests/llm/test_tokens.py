@@ -12,7 +12,8 @@ from orchard.llm.sampled_pieces import Pieces, decode, encode_sampled, sample
 from orchard.llm.token_counts import TokenCounter, token_count
 
 ODD = ["", "  ", "Hello, World's <|endoftext|>x y<|startoftext|>", "ΑΣ ΟΔΟΣ", "H̱i é İstanbul", "a\x1cb\x1fc", "\x85a\xa0b　c",
-       "日本語 テスト 123 ½", "<|endoftext", "don't they'LL 'S", "🙂🙂 👨‍👩‍👧", "ǅ ß ẞ ﬁ", "▁a ▁▁ b  c ", "x" * 3000, "..,,!?#*$"]
+       "日本語 テスト 123 ½", "<|endoftext", "don't they'LL 'S", "🙂🙂 👨‍👩‍👧", "ǅ ß ẞ ﬁ", "▁a ▁▁ b  c ", "x" * 3000, "..,,!?#*$",
+       "İ#, İ CAFÉ! déjà### BIG$$$ Word, wörd'"]
 
 
 @pytest.fixture

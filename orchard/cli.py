@@ -4,7 +4,8 @@
     python -m orchard.cli --list
 
 Outputs replace earlier output at OUT_DIR.  Jobs without a dedicated writer
-write their rows as tab-separated text.
+write their rows as tab-separated text. With --text, the input folder holds
+text files (or folders of them) named after the tables instead of Parquet.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import contacts as K
 from orchard.plans import contacts, cytometry, genes, images, photos, vectors
-from orchard.session import build_session
+from orchard.session import build_session, checkpoint
 from orchard.sources import text
 from orchard.sources.tables import table
 from orchard.streaming import contacts as contacts_stream
@@ -26,15 +27,15 @@ from orchard.streaming import photos as photos_stream
 
 
 def _ordered_text(df: DataFrame, out: str, order, cols, sep="\t") -> None:
-    text.write_delimited(df.orderBy(*order).select(*cols), out, sep=sep, single_file=True)
+    text.write_delimited(text.in_order(df, *order).select(*cols), out, sep=sep)
 
 
 def _fixed6(c: str):
     return F.format_string("%.6f", F.col(c)).alias(c)
 
 
-def run_locality_counts(spark, src, out):
-    df = photos.locality_photo_counts(spark, src)
+def run_locality_counts(spark, src, out, read=table):
+    df = photos.locality_counts_of(read(spark, src, "photos"), read(spark, src, "places"))
     text.write_delimited(df.select("locality", "photo_count"), out)
 
 
@@ -47,8 +48,9 @@ def run_top_locality_tags(spark, src, out):
                   ["locality", "photo_count", "top_tags"])
 
 
-def run_researcher_counts(spark, src, out):
-    text.write_delimited(cytometry.researcher_measurement_counts(spark, src), out)
+def run_researcher_counts(spark, src, out, read=table):
+    per_sample = cytometry.valid_counts_per_sample(read(spark, src, "measurements"))
+    text.write_delimited(cytometry.credit_researchers(per_sample, read(spark, src, "experiments")), out)
 
 
 def run_measurement_clusters(spark, src, out):
@@ -63,8 +65,9 @@ def run_measurement_clusters_trimmed(spark, src, out):
     _ordered_text(df, out, ["cluster_id"], ["cluster_id", "n", *[_fixed6(m) for m in cytometry.MARKERS]])
 
 
-def run_cancer_type_counts(spark, src, out):
-    _ordered_text(genes.cancer_type_counts(spark, src), out, ["rank"], ["disease", "patient_count"])
+def run_cancer_type_counts(spark, src, out, read=table):
+    df = genes.cancer_type_counts_of(read(spark, src, "patients"), read(spark, src, "gene_expression"))
+    _ordered_text(df, out, ["rank"], ["disease", "patient_count"])
 
 
 def run_frequent_gene_sets(spark, src, out):
@@ -76,8 +79,7 @@ def run_gene_rules(spark, src, out):
     sets = text.read_itemsets(spark, src).withColumn("size", F.size("items"))
     from orchard.operators.itemsets import association_rules
     rules = association_rules(sets).select("antecedent", "consequent", "confidence")
-    text.write_delimited(rules.orderBy(F.col("confidence").desc(), "antecedent", "consequent"),
-                         out, single_file=True)
+    text.write_delimited(text.in_order(rules, F.col("confidence").desc(), "antecedent", "consequent"), out)
 
 
 def run_classify_vectors(spark, src, out):
@@ -85,7 +87,7 @@ def run_classify_vectors(spark, src, out):
 
 
 def run_vector_evaluation(spark, src, out):
-    text.write_delimited(vectors.vector_classifier_evaluation(spark, src), out, sep=",", single_file=True)
+    text.write_delimited(text.in_order(vectors.vector_classifier_evaluation(spark, src), "label"), out, sep=",")
 
 
 def _image_job(job):
@@ -103,10 +105,7 @@ def run_neural_network(spark, src, out):
     preds = images.neural_network_images(spark, src)
     preds.write.mode("overwrite").parquet(f"{out}/predictions")
     preds = spark.read.parquet(f"{out}/predictions")
-    from orchard.operators.evaluation import log_loss
-    accuracy = preds.agg(F.avg((F.col("label") == F.col("predicted_label")).cast("double")).alias("accuracy"))
-    metrics = accuracy.unionByName(log_loss(preds).withColumnRenamed("log_loss", "accuracy"))
-    text.write_delimited(metrics, f"{out}/metrics", single_file=True)
+    text.write_delimited(images.network_metrics_of(preds), f"{out}/metrics", header=True)
 
 
 def _write_blocks(df: DataFrame, out: str) -> None:
@@ -117,16 +116,16 @@ def run_maintain_contacts(spark, src, out):
     """Final table, plus at every save the book and the lookup report as of
     that save; rejected records are written, not loaded."""
     parsed = contacts.parse_contact_commands(spark, src)
-    events = contacts._events(spark, src)
+    events = checkpoint(contacts.contact_events(spark, src))
     saves = [r.seq for r in parsed.filter(F.col("op") == "save").select("seq").collect()]
-    report = contacts.contact_lookup_results(spark, src)
+    report = checkpoint(K.lookups(events, parsed))
     for s in saves:
         state = K.replay(events.filter((F.col("phase") == 0) | (F.col("ord") < s)))
         _write_blocks(state, f"{out}/save-{s}/book")
-        text.write_delimited(report.filter(F.col("seq") < s).orderBy("seq", "match_rank"),
-                             f"{out}/save-{s}/lookups", single_file=True)
+        text.write_delimited(text.in_order(report.filter(F.col("seq") < s), "seq", "match_rank"),
+                             f"{out}/save-{s}/lookups")
     text.write_delimited(contacts.contact_rejections(spark, src), f"{out}/rejections")
-    contacts.maintain_contacts(spark, src).write.mode("overwrite").parquet(f"{out}/contacts")
+    K.replay(events).write.mode("overwrite").parquet(f"{out}/contacts")
 
 
 def run_export_blocks(spark, src, out):
@@ -152,6 +151,9 @@ JOBS = {
     "export_contact_blocks": run_export_blocks,
 }
 
+#: Jobs that can read text files.
+TEXT_JOBS = ("locality_photo_counts", "researcher_measurement_counts", "cancer_type_counts")
+
 STREAMS = {
     "locality_photo_counts_stream": photos_stream.locality_photo_counts_stream,
     "researcher_measurement_counts_stream": cytometry_stream.researcher_measurement_counts_stream,
@@ -165,8 +167,11 @@ def main(argv=None) -> int:
     ap.add_argument("--input", help="tables folder (or itemset text for gene_rules)")
     ap.add_argument("--output")
     ap.add_argument("--master", default="local[*]")
+    ap.add_argument("--text", action="store_true", help="read text files: " + ", ".join(TEXT_JOBS))
     ap.add_argument("--list", action="store_true")
     args = ap.parse_args(argv)
+    if args.text and args.job not in TEXT_JOBS:
+        ap.error("--text is for " + ", ".join(TEXT_JOBS))
     if args.list or not args.job:
         print("\n".join(sorted([*JOBS, *STREAMS])))
         return 0
@@ -175,6 +180,8 @@ def main(argv=None) -> int:
         from orchard.streaming.common import StreamPaths
         paths = StreamPaths(f"{args.output}/_checkpoint", f"{args.output}/table")
         STREAMS[args.job](spark, args.input, paths)
+    elif args.text:
+        JOBS[args.job](spark, args.input, args.output, read=text.text_table)
     else:
         JOBS[args.job](spark, args.input, args.output)
     return 0

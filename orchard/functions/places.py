@@ -32,9 +32,3 @@ def locality_path(url, type_id) -> Column:
     url = _col(url)
     return F.when(_col(type_id) == NEIGHBOURHOOD_TYPE,
                   F.regexp_replace(url, "/[^/]*$", "")).otherwise(url)
-
-
-def name_to_path(name) -> Column:
-    """Inverse of ``path_to_name`` (lossy when a segment holds ', ' or '+')."""
-    parts = F.reverse(F.split(_col(name), ", "))
-    return F.concat(F.lit("/"), F.translate(F.array_join(parts, "/"), " ", "+"))

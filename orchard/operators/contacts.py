@@ -228,21 +228,28 @@ def unknown_deletes(events: DataFrame) -> DataFrame:
 
 
 def lookups(events: DataFrame, parsed: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Answer every query against the table as it stood before its seq."""
+    """Answer every query against the table as it stood before its seq.
+
+    A query is only held against keys that had been added by then, and only
+    events of keys that some query may find are replayed."""
     queries = parsed.filter(F.col("op") == "query").select("seq", "field", "value")
-    # the events feed three branches below; materialise them once
+    # the events feed several branches below; materialise them once
     keyed = checkpoint(_keyed(events))
     adds = keyed.filter(F.col("op") == "add")
-    keys = adds.select("lname", "birthday").distinct()
-    phone_keys = adds.filter(F.col("phone").isNotNull()).select("lname", "birthday", "phone").distinct()
+    first = F.min(F.struct("phase", "ord")).alias("first")
+    keys = adds.groupBy("lname", "birthday").agg(first)
+    phone_keys = adds.filter(F.col("phone").isNotNull()).groupBy("lname", "birthday", "phone").agg(first)
+    known = (F.col("first.phase") == 0) | (F.col("first.ord") < F.col("seq"))
     q_name = queries.filter(F.col("field") == "name").withColumn("lname", F.lower(strip("value")))
     q_bday = queries.filter(F.col("field") == "birthday").withColumn("bd", normalize_date(strip("value"), as_of))
     q_phone = queries.filter(F.col("field") == "phone").withColumn("ph", normalize_phone(strip("value")))
-    cands = (q_name.join(keys, "lname").select("seq", "field", "value", "lname", "birthday")
-             .unionByName(q_bday.join(keys, q_bday["bd"] == keys["birthday"])
+    cands = (q_name.join(keys, "lname").filter(known).select("seq", "field", "value", "lname", "birthday")
+             .unionByName(q_bday.join(keys, q_bday["bd"] == keys["birthday"]).filter(known)
                           .select("seq", "field", "value", "lname", "birthday"))
-             .unionByName(q_phone.join(phone_keys, q_phone["ph"] == phone_keys["phone"])
+             .unionByName(q_phone.join(phone_keys, q_phone["ph"] == phone_keys["phone"]).filter(known)
                           .select("seq", "field", "value", "lname", "birthday").distinct()))
+    cands = checkpoint(cands)
+    keyed = keyed.join(cands.select("lname", "birthday").distinct(), ["lname", "birthday"], "left_semi")
     probes = cands.select("lname", "birthday", F.lit(1).alias("phase"), F.col("seq").alias("ord"),
                           F.lit("probe").alias("op"), F.lit(None).cast("string").alias("name"),
                           *[F.lit(None).cast("string").alias(c) for c in OPTIONAL],

@@ -25,7 +25,8 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return K.parse_commands(table(spark, root, "contact_commands"))
 
 
-def _events(spark: SparkSession, root: str, adds: bool = True, deletes: bool = True) -> DataFrame:
+def contact_events(spark: SparkSession, root: str, adds: bool = True, deletes: bool = True) -> DataFrame:
+    """Accepted book records and valid commands as events for a replay."""
     book = K.book_events(_book(spark, root))
     if not adds and not deletes:
         return book
@@ -44,7 +45,7 @@ def validate_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 def load_contact_book(spark: SparkSession, root: str) -> DataFrame:
     """Accepted book records folded in file order into unique keys."""
-    return K.replay(_events(spark, root, adds=False, deletes=False))
+    return K.replay(contact_events(spark, root, adds=False, deletes=False))
 
 
 def contact_rejections(spark: SparkSession, root: str) -> DataFrame:
@@ -65,17 +66,17 @@ def parse_contact_commands(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_contacts(spark: SparkSession, root: str) -> DataFrame:
     """The book with every valid add applied as an upsert; deletes ignored."""
-    return K.replay(_events(spark, root, adds=True, deletes=False))
+    return K.replay(contact_events(spark, root, adds=True, deletes=False))
 
 
 def delete_contacts(spark: SparkSession, root: str) -> DataFrame:
     """The book without the contacts named by valid deletes; adds ignored."""
-    return K.replay(_events(spark, root, adds=False, deletes=True))
+    return K.replay(contact_events(spark, root, adds=False, deletes=True))
 
 
 def maintain_contacts(spark: SparkSession, root: str) -> DataFrame:
     """The final contact table after the whole command log."""
-    return K.replay(_events(spark, root))
+    return K.replay(contact_events(spark, root))
 
 
 def median_seq(commands: DataFrame) -> int | None:
@@ -93,7 +94,7 @@ def contact_snapshot_as_of(spark: SparkSession, root: str, as_of_seq: int | None
     the median seq)."""
     if as_of_seq is None:
         as_of_seq = median_seq(table(spark, root, "contact_commands"))
-    events = _events(spark, root)
+    events = contact_events(spark, root)
     if as_of_seq is not None:
         events = events.filter((F.col("phase") == 0) | (F.col("ord") <= as_of_seq))
     return K.replay(events)
@@ -106,12 +107,12 @@ def resume_from_snapshot(snapshot: DataFrame, parsed_after: DataFrame) -> DataFr
 
 def contacts_unknown_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Valid deletes whose contact is absent when they run."""
-    return K.unknown_deletes(_events(spark, root))
+    return K.unknown_deletes(contact_events(spark, root))
 
 
 def contact_lookup_results(spark: SparkSession, root: str) -> DataFrame:
     """Matches of every lookup against the table before its seq."""
-    return K.lookups(_events(spark, root), _parsed(spark, root))
+    return K.lookups(contact_events(spark, root), _parsed(spark, root))
 
 
 def export_contact_blocks(spark: SparkSession, root: str) -> DataFrame:

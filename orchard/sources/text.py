@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orchard.sources import schemas
+
 
 def _struct(spark: SparkSession, schema) -> StructType:
     if isinstance(schema, StructType):
@@ -78,9 +80,33 @@ def read_itemsets(spark: SparkSession, path: str) -> DataFrame:
                     F.transform(items, lambda x: F.trim(x).try_cast("int")).alias("items")))
 
 
+#: Tables that text files can hold: their reader and what it is told.
+TEXT_TABLES = {
+    "photos": (read_tsv_records, schemas.PHOTOS),
+    "places": (read_tsv_records, schemas.PLACES),
+    "measurements": (read_csv_projected, schemas.MEASUREMENTS, ["sample", "fsc_a", "ssc_a"]),
+    "experiments": (read_csv_projected, schemas.EXPERIMENTS, ["sample", "researchers"]),
+    "patients": (read_csv_required, schemas.PATIENTS, ["id"]),
+    "gene_expression": (read_csv_required, schemas.EXPRESSION, ["patientid", "geneid", "expression_value"]),
+}
+
+
+def text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` from the text file, or folder of text files, of that
+    name in the folder ``root``."""
+    read, *how = TEXT_TABLES[name]
+    return read(spark, f"{root.rstrip('/')}/{name}", *how)
+
+
+def in_order(df: DataFrame, *order) -> DataFrame:
+    """All rows in one sorted partition, which is written as one file. Only for
+    reports and files that must be whole; the sort spills to disk."""
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite",
-                    single_file: bool = False) -> None:
-    """Headerless delimited text; arrays are rendered as ``[a, b]``.
+                    header: bool = False) -> None:
+    """Delimited text; arrays are rendered as ``[a, b]``.
     ``mode="overwrite"`` replaces earlier output at ``path``."""
     cols = []
     for f in df.schema.fields:
@@ -89,10 +115,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "over
                                  F.lit("]")).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    out = df.select(*cols)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode(mode).option("sep", sep).option("header", False).csv(path)
+    df.select(*cols).write.mode(mode).option("sep", sep).option("header", header).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -108,5 +131,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_keyed_blocks(blocks: DataFrame, path: str, order=("name", "birthday")) -> None:
     """One text file of blocks (column ``block``) separated by a blank line
     (CR LF line ends)."""
-    (blocks.orderBy(*order).select("block").coalesce(1)
+    (in_order(blocks, *order).select("block")
      .write.mode("overwrite").option("lineSep", "\r\n\r\n").text(path))

@@ -88,7 +88,7 @@ def sequential(events, stop=None):
 
 @pytest.fixture(scope="module")
 def replayed(spark, sf001):
-    ev = P._events(spark, sf001)
+    ev = P.contact_events(spark, sf001)
     rows = [r.asDict() for r in ev.collect()]
     return ev, rows
 

@@ -1,4 +1,8 @@
-"""Wording of common licences and licence notices."""
+"""Wording of common licences and licence notices.
+
+Long licences stand in the folder `licences`, in files named after them.
+"""
+from importlib.resources import files
 
 #: Licence identifier, and text of its licence or of a notice that refers to it.
 TEMPLATES = [
@@ -30,6 +34,14 @@ TEMPLATES = [
     ("GPL-2.0-or-later", """This program is free software; you can redistribute it and/or modify it under the terms of
      the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or
      (at your option) any later version."""),
+    ("LGPL-3.0-or-later", """This library is free software: you can redistribute it and/or modify it under the terms of
+     the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the
+     License, or (at your option) any later version."""),
+    ("LGPL-2.1-or-later", """This library is free software; you can redistribute it and/or modify it under the terms of
+     the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+     License, or (at your option) any later version."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+     MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
     ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
      provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
      notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce
@@ -44,3 +56,5 @@ TEMPLATES = [
      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("all-rights-reserved", "All rights reserved."),
 ]
+TEMPLATES += [(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+              for file in sorted((files("orchard.llm") / "licences").iterdir(), key=lambda file: file.name)]

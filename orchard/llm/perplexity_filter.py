@@ -3,6 +3,8 @@
 A modified Kneser-Ney model of letter n-grams is counted for each language over
 all of its texts. Texts that it predicts much worse than usual are junk, texts
 that it predicts much better are repetitive; both leave the language's band.
+A text that its own language's model predicts badly may mix languages or carry
+the wrong label, so each stretch of it is judged by the model that fits it best.
 
 Letters are reduced to 32 symbols, so a model is one array of 32**4 numbers,
 ordered by the n-gram's code, however large the corpus is.
@@ -24,10 +26,12 @@ from orchard.llm.texts import chunks
 SYMBOLS, ORDER = 32, 4
 SPACE, LINE, DIGIT, MARK, OTHER, START = range(26, 32)
 #: Bounds of a band: so many times the distance between the quartiles below and
-#: above the median, and at least so many bits per character. The upper bound is
-#: wide, for clean texts may mix languages; letter salad needs two bits more.
+#: above the median, and at least so many bits per character. Clean texts spread
+#: less far up than down, once each stretch is read in its own language.
 BELOW, LEAST_BELOW = 5.0, 0.15
-ABOVE, LEAST_ABOVE = 30.0, 1.3
+ABOVE, LEAST_ABOVE = 3.0, 0.1
+#: Characters that are judged by one language.
+STRETCH = 32
 LEAST_WORDS = 50
 SIGNS = "#*$%&|<>"
 VERDICT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -83,9 +87,28 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Bits of all n-grams and the accepted band of mean bits, by language."""
+    """Bits of all n-grams, and the lowest, median and highest mean bits of
+    accepted texts, by language."""
     bits: dict[str, np.ndarray]
-    bands: dict[str, tuple[float, float]]
+    bands: dict[str, tuple[float, float, float]]
+
+    def accepts(self, text: str, lang: str, bits: float) -> bool:
+        """Whether a text with these mean bits in its own language lies in the
+        band, itself or with each stretch in the language that fits it best."""
+        if lang not in self.bands:
+            return True
+        low, middle, high = self.bands[lang]
+        return low <= (bits if bits <= high else middle + self._excess(text)) <= high
+
+    def _excess(self, text: str) -> float:
+        """Mean bits above the median of the language that fits each stretch best."""
+        found = codes(text)
+        starts = np.arange(0, len(found), STRETCH)
+        sizes = np.diff(np.append(starts, len(found)))
+        least = np.full(len(starts), np.inf)
+        for lang, (_, middle, _) in self.bands.items():
+            np.minimum(least, np.add.reduceat(self.bits[lang][found], starts, dtype=float) - middle * sizes, out=least)
+        return float(least.sum() / len(found))
 
 
 def _count_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,14 +172,16 @@ def fit(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -
     quarters = spread.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000).alias("q")).collect()
     bands = {}
     for lang, (low, middle, high) in quarters:
-        bands[lang] = (middle - max(BELOW * (high - low), LEAST_BELOW), middle + max(ABOVE * (high - low), LEAST_ABOVE))
+        bands[lang] = (middle - max(BELOW * (high - low), LEAST_BELOW), middle,
+                       middle + max(ABOVE * (high - low), LEAST_ABOVE))
     return QualityModel(bits, bands)
 
 
 def verdict(text: Column, lang: Column, model: QualityModel, spark) -> Column:
     """A struct of a text's measures, its mean bits per character and whether
     it is kept: it has `LEAST_WORDS` words, at most half of them repeat, and
-    its bits lie in the band of its language.
+    its bits lie in the band of its language, or would if each stretch of it
+    were labelled with the language that fits it best.
 
     Null and empty texts have no words and fail. A language that the model
     hasn't met, or of which it saw short texts only, has no band to leave."""
@@ -169,8 +194,7 @@ def verdict(text: Column, lang: Column, model: QualityModel, spark) -> Column:
             found = measures(t)
             failed = found[0] < LEAST_WORDS or 100 * found[4] > 50 * found[0]
             bits = _mean_bits(t, held.value.bits[lang]) if t and lang in held.value.bits else None
-            low, high = held.value.bands.get(lang, (-np.inf, np.inf))
-            rows.append((*found, failed, bits, not failed and (bits is None or low <= bits <= high)))
+            rows.append((*found, failed, bits, not failed and (bits is None or held.value.accepts(t, lang, bits))))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in VERDICT.split(", ")])
 
     return judge(text, F.coalesce(lang, F.lit("")))

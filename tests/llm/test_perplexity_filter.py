@@ -41,3 +41,21 @@ def test_verdicts(spark):
     assert all(got[i].base_failed and not got[i].kept for i in (101, 102, 103, 105))
     none = docs.limit(0)
     assert none.select(verdict(F.col("text"), F.col("lang"), fit(none), spark)).count() == 0
+
+
+def test_junk_leaves_the_band_and_mixed_languages_stay(spark):
+    random = np.random.default_rng(4)
+
+    def language(letters):
+        """Made-up sentences, for the test only."""
+        words = ["".join(random.choice(list(letters), random.integers(2, 8))) for _ in range(300)]
+        return lambda n: " ".join(w + random.choice(["", ".", ",", "!"], p=[.85, .05, .05, .05]) for w in random.choice(words, n))
+
+    one, two = language("etaoinshr"), language("uklmbdgvy")
+    rows = [(i, one(200), "one") for i in range(80)] + [(i, two(200), "two") for i in range(100, 180)]
+    rows += [(200, one(100) + " " + two(100), "one"), (201, two(200), "one"), (202, " ".join(w.upper() + "!!" for w in one(200).split()), "one"),
+             (203, one(200).replace(" ", " | "), "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit(docs)
+    judged = docs.select("doc_id", verdict(F.col("text"), F.col("lang"), model, spark)["kept"].alias("kept")).collect()
+    assert [r.doc_id for r in judged if not r.kept] == [202, 203]

@@ -6,6 +6,10 @@ rest. Two things are variable in a template: words with a digit, and one quarter
 of the words behind the leading ones, so a line ends at one leaf for each
 quarter left out and at one that holds all of it. Lines that meet at a leaf
 follow one template. A leaf is a hash, so the tree needs no memory of its own.
+
+Words may also vary at several separate places. Distinct lines of one length and
+with the same leading words therefore vote on the word at each place, and those
+that are mostly as the vote says follow one template too.
 """
 from __future__ import annotations
 
@@ -17,6 +21,9 @@ DEPTH = 3
 #: Words that a line needs before a quarter of it may be variable.
 LEAST_WORDS = 8
 PARTS = 4
+#: A line follows a vote if so many of the words behind the leading ones are as
+#: voted, and at least so many words.
+LIKENESS, LEAST_ALIKE = 0.7, 5
 FIELD = "<*>"
 
 
@@ -46,6 +53,28 @@ def _leaves(words: Column) -> Column:
     return F.when(size >= LEAST_WORDS, F.array(whole, *cut)).otherwise(F.array(whole))
 
 
+def _voted(lines: DataFrame) -> DataFrame:
+    """Leaves of whole lines that follow the vote of their branch, with the first
+    document that holds any such line."""
+    branch = F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))
+    rows = lines.filter(F.size("words") >= LEAST_WORDS).select("id", "words", branch.alias("branch"), F.xxhash64("words").alias("leaf"))
+    several = (rows.groupBy("branch").agg(F.min("leaf").alias("low"), F.max("leaf").alias("high"), F.min("id").alias("first"),
+                                          F.max("id").alias("last")).filter("low < high AND first < last").select("branch"))
+    shapes = (rows.withColumn("line", F.array_join("words", " ")).drop("words").join(several, "branch", "left_semi")
+              .groupBy("branch", "leaf", "line").agg(F.min("id").alias("first"), F.max("id").alias("last")))
+    places = shapes.select("branch", F.posexplode(F.split("line", " ")).alias("place", "word")).filter(F.col("place") >= DEPTH)
+    votes = (places.groupBy("branch", "place", "word").agg(F.count("*").alias("votes")).groupBy("branch", "place")
+             .agg(F.sum("votes").alias("all"), F.max(F.struct("votes", "word")).alias("most")))
+    fixed = F.when(2 * F.col("most.votes") > F.col("all"), F.col("most.word"))
+    templates = votes.groupBy("branch").agg(F.array_sort(F.collect_list(F.struct("place", fixed.alias("word"))))["word"].alias("voted"))
+    rest = F.slice(F.split("line", " "), DEPTH + 1, F.size("voted"))
+    alike = F.size(F.filter(F.zip_with(rest, "voted", lambda a, b: a.eqNullSafe(b)), lambda same: same))
+    followers = shapes.join(templates, "branch").filter((alike >= LIKENESS * F.size("voted")) & (alike >= LEAST_ALIKE))
+    firsts = followers.groupBy("branch").agg(F.min("first").alias("first"))
+    return (followers.select("branch", "leaf", "last").join(firsts, "branch")
+            .filter("first < last").select("leaf", "first"))
+
+
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Removes lines whose template an earlier document holds too.
 
@@ -63,7 +92,8 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     lines = rows.select("id", "row", "at", F.split("line", " ").alias("words"))
     leaves = lines.select("id", "row", "at", F.explode(_leaves(F.col("words"))).alias("leaf"))
     shared = leaves.groupBy("leaf").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    dropped = (leaves.join(shared.drop("last"), "leaf").filter("id > first")
+    shared = shared.select("leaf", "first").union(_voted(lines))
+    dropped = (leaves.join(shared, "leaf").filter("id > first")
                .groupBy("row").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("row", "_row"))
     left = F.array_join(F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     changed = F.when(F.col("_dropped").isNotNull(), left).otherwise(F.col(text_column)).alias(text_column)

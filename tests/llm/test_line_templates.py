@@ -21,6 +21,15 @@ def test_fields_with_digits_and_other_variable_words(docs_of):
     assert [got[i][1] for i in (1, 2, 3, 4)] == [0, 1, 1, 0]
 
 
+def test_words_that_vary_at_separate_places(docs_of):
+    # made up for the test
+    line = "the server has let {} read the whole of the shared file {} this morning".format
+    rows = [(1, line("anna", "plan")), (2, line("bert", "budget")), (3, line("carl", "letter")),
+            (4, "the server has never been as slow as on that day when nobody came")]
+    got = texts(drop_recurring_lines(docs_of(rows)))
+    assert [got[i][1] for i in (1, 2, 3, 4)] == [0, 1, 1, 0]
+
+
 def test_lines_of_mere_numbers_are_compared_as_they_stand(docs_of):
     got = texts(drop_recurring_lines(docs_of([(1, "10 20 30"), (2, "11 21 31"), (3, "10 20 30")])))
     assert [got[i][1] for i in (1, 2, 3)] == [0, 0, 1]

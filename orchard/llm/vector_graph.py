@@ -167,7 +167,7 @@ def _search_shard(k: int, width: int):
             for query, vector in zip(queries["query_id"], queries["vector"]):
                 near = search(vectors, layers, vector, max(width, k + 1))
                 score = np.sqrt(((vectors[near] - vector)**2).sum(1))
-                hits = sorted((s, i) for s, n in zip(score.tolist(), near[:k + 1])
+                hits = sorted((s, i) for s, n in zip(score.tolist(), near)
                               for i in ids[begin[n]:begin[n] + copies[n]].tolist() if i != query)
                 rows += [(query, i, s) for s, i in hits[:k]]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])

@@ -37,6 +37,11 @@ def test_small_and_odd_tables_are_exact(spark):
     assert found(spark, [], []) == {}
 
 
+def test_ties_between_different_vectors_go_to_the_smaller_id(spark):
+    rows = [(0, [5.0] * 12)] + [(1 + i, [5.0 + (j == i % 12) * (1 if i < 12 else -1) for j in range(12)]) for i in range(24)]
+    assert found(spark, rows, [0]) == brute(rows, [0], 5) == {0: [(1.0, i) for i in range(1, 6)]}
+
+
 def test_recall_on_clusters(spark):
     random = np.random.default_rng(2)
     centres = random.normal(size=(12, 24)) * 3

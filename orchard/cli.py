@@ -114,18 +114,18 @@ def _write_blocks(df: DataFrame, out: str) -> None:
 
 def run_maintain_contacts(spark, src, out):
     """Final table, plus at every save the book and the lookup report as of
-    that save; rejected records are written, not loaded."""
+    that save; rejected records are written, not loaded. The log is replayed
+    once: a save picks the contacts' versions that were current then."""
     parsed = contacts.parse_contact_commands(spark, src)
-    events = checkpoint(contacts.contact_events(spark, src))
+    versions = checkpoint(contacts.contact_history(spark, src))
     saves = [r.seq for r in parsed.filter(F.col("op") == "save").select("seq").collect()]
-    report = checkpoint(K.lookups(events, parsed))
+    report = checkpoint(K.lookups(contacts.contact_events(spark, src), parsed))
     for s in saves:
-        state = K.replay(events.filter((F.col("phase") == 0) | (F.col("ord") < s)))
-        _write_blocks(state, f"{out}/save-{s}/book")
+        _write_blocks(K.as_of(versions, s), f"{out}/save-{s}/book")
         text.write_delimited(text.in_order(report.filter(F.col("seq") < s), "seq", "match_rank"),
                              f"{out}/save-{s}/lookups")
     text.write_delimited(contacts.contact_rejections(spark, src), f"{out}/rejections")
-    K.replay(events).write.mode("overwrite").parquet(f"{out}/contacts")
+    versions.filter("valid_to IS NULL").select(*K.CONTACT_COLUMNS).write.mode("overwrite").parquet(f"{out}/contacts")
 
 
 def run_export_blocks(spark, src, out):

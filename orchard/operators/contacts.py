@@ -176,7 +176,6 @@ def _keyed(events: DataFrame) -> DataFrame:
     return events.withColumn("lname", F.lower("name"))
 
 
-
 def state_exprs(prefix: str = "") -> dict[str, Column]:
     """Latest-event maxima that determine a key's state."""
     is_add = F.col("op") == "add"
@@ -215,6 +214,44 @@ def replay(events: DataFrame) -> DataFrame:
             .select(*CONTACT_COLUMNS))
 
 
+# ---------------------------------------------------------------- history
+
+def history(book: DataFrame, commands: DataFrame, width: int | None = None) -> DataFrame:
+    """Every version of every contact, with the commands that began and ended it.
+
+    ``book`` is the contact table before the log, ``commands`` the valid adds
+    and deletes of ``command_events``.  Each command is held against its key's
+    state just before it, which tells whether it changes anything.  The
+    commands that do are then read backwards, so that each version finds the
+    next of them, which ends it.  Both scans cut a key's log into buckets, so a
+    contact with most of the commands is spread over many tasks."""
+    kw = {} if width is None else {"width": width}
+    keys = ["lname", "birthday"]
+    events = _keyed(snapshot_events(book).unionByName(commands))
+    known = prefix_max(events, keys, "phase", "ord", state_exprs("p_"), **kw).select(
+        *keys, "phase", "ord", "op", F.col("name").alias("written"), *[F.col(f).alias(f"new_{f}") for f in OPTIONAL],
+        *state_columns("p_"))
+    state = {"name": F.col("written"), **{f: F.coalesce(f"new_{f}", f) for f in OPTIONAL}}
+    differs = ~F.col("present")
+    for column, value in state.items():
+        differs = differs | ~value.eqNullSafe(F.col(column))
+    effective = F.when(F.col("op") == "add", differs).otherwise(F.col("present"))
+    turns = checkpoint(known.filter(effective).select(
+        *keys, "op", (-F.col("phase")).alias("phase_back"), (-F.col("ord")).alias("back"),
+        *[value.alias(column) for column, value in state.items()]))
+    later = prefix_max(turns, keys, "phase_back", "back", {"next": F.struct("phase_back", "back", "op")}, **kw)
+    return later.filter(F.col("op") == "add").select(
+        *CONTACT_COLUMNS, F.when(F.col("phase_back") < 0, -F.col("back")).alias("valid_from"),
+        (-F.col("next.back")).alias("valid_to"), F.col("next.op").alias("ended_by"))
+
+
+def as_of(versions: DataFrame, seq: int) -> DataFrame:
+    """The contact table after the command ``seq``, from the versions of ``history``."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= seq)
+    lasts = F.col("valid_to").isNull() | (F.col("valid_to") > seq)
+    return versions.filter(begun & lasts).select(*CONTACT_COLUMNS)
+
+
 # ------------------------------------------------------------------ as-of
 
 def unknown_deletes(events: DataFrame) -> DataFrame:

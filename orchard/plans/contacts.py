@@ -79,6 +79,11 @@ def maintain_contacts(spark: SparkSession, root: str) -> DataFrame:
     return K.replay(contact_events(spark, root))
 
 
+def contact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every contact, for audits of who was listed when."""
+    return K.history(load_contact_book(spark, root), K.command_events(_parsed(spark, root)))
+
+
 def median_seq(commands: DataFrame) -> int | None:
     """Lower middle seq of the log, found without sorting it in one task."""
     n = commands.count()

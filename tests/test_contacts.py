@@ -169,3 +169,48 @@ def test_matches_result_sql(spark, sf001, name):
     sql = getattr(P, name.upper() + "_SQL")
     tables = ["contact_book_lines", "contact_commands"]
     assert rows_of(getattr(P, name)(spark, sf001)) == duck_rows(sf001, sql, tables)
+
+
+def sequential_versions(events):
+    """Plain replay that notes when each contact's state began and ended."""
+    current, closed = {}, []
+    for e in sorted(events, key=lambda e: (e["phase"], e["ord"])):
+        key, seq = (e["name"].lower(), e["birthday"]), e["ord"] if e["phase"] else None
+        old = current.get(key)
+        if e["op"] == "delete":
+            new = None
+        else:
+            new = (e["name"], *(e[f] if e[f] is not None else old and old[0][i + 1]
+                                for i, f in enumerate(("phone", "email", "address"))))
+            if old and old[0] == new:
+                continue
+        if old and seq is not None:  # records of the book replace each other without a trace
+            closed.append((key, *old, seq, e["op"]))
+        current.pop(key, None)
+        if new:
+            current[key] = new, seq
+    return closed + [(key, *old, None, None) for key, old in current.items()]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_history_matches_sequential_and_snapshots(spark, data_root, tables):
+    root = f"{data_root}/{tables}"
+    versions = P.contact_history(spark, root)
+    got = rows_of(versions)
+    want = [(state[0], key[1], *state[1:], start, end, by)
+            for key, state, start, end, by in sequential_versions([r.asDict() for r in P.contact_events(spark, root).collect()])]
+    assert got == sorted(want, key=repr)
+    assert rows_of(versions.filter("valid_to IS NULL").select(*K.CONTACT_COLUMNS)) == rows_of(P.maintain_contacts(spark, root))
+    middle = P.median_seq(spark.read.parquet(f"{root}/contact_commands.parquet"))
+    assert rows_of(K.as_of(versions, middle)) == rows_of(P.contact_snapshot_as_of(spark, root))
+
+
+def test_history_of_one_busy_contact(spark):
+    # made up: one contact with nearly all commands, cut into buckets of ten
+    cmds = [f"add name Ann; birthday 1-2-1990; phone {1 + i // 3 % 2}" if i % 7 else "delete ann; 1-2-1990" for i in range(100)]
+    cmds[50] = "add name Bo; birthday 1-2-1990"
+    parsed = K.parse_commands(spark.createDataFrame(list(enumerate(cmds)), "seq long, line string"))
+    events = K.command_events(parsed)
+    got = rows_of(K.history(K.replay(events.limit(0)), events, width=10))
+    want = [(s[0], k[1], *s[1:], a, b, by) for k, s, a, b, by in sequential_versions([r.asDict() for r in events.collect()])]
+    assert got == sorted(want, key=repr) and len(got) > 30

@@ -82,3 +82,29 @@ def row_number_within(df: DataFrame, group: str, order: Sequence[str], out: str
     joined = tagged.join(offsets, [group, "__pid"])
     pos = F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1
     return joined.withColumn(out, pos.cast("int")).drop("__pid", "__mid", "__first", "__offset")
+
+
+def with_previous(df: DataFrame, group: str, order: Sequence[str], values: Sequence[str],
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``previous_<value>`` columns from the row just before each, within its
+    ``group`` and by ``order`` (ascending, without nulls); null for a group's first row.
+
+    Rows are cut into ranges of (group, order), so that even a group with most
+    of the rows is spread over tasks, and a range's first row is given the last
+    row of the range before it."""
+    from orchard.session import checkpoint
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, *order]
+    # written, for the cuts must be the same ones whenever the rows are read
+    cut = checkpoint(df.repartitionByRange(n, *keys).withColumn("__range", F.spark_partition_id()))
+    row = F.struct(*keys, *values)
+    last = cut.groupBy("__range").agg(F.max(row).alias("__last"))
+    # one row for each range
+    carried = last.select("__range", F.lag("__last").over(Window.orderBy("__range")).alias("__carried"))
+    within = F.lag(row).over(Window.partitionBy("__range").orderBy(*keys))
+    found = cut.withColumn("__before", within).join(F.broadcast(carried), "__range")
+    before = F.coalesce("__before", "__carried")
+    same = before[group].eqNullSafe(F.col(group))
+    return found.select(*df.columns, *[F.when(same, before[v]).alias(f"previous_{v}") for v in values])

@@ -174,6 +174,41 @@ def sample_cluster_profile(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("sample", "cluster_id", "n", (F.col("n") / total).alias("share"))
 
 
+def time_course_of(counts: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Mean and deviation of each cluster's share in the samples of a kind and
+    day, from the number ``n`` of each sample's points in each cluster.
+
+    A sample without points in a cluster has a share of 0 there. Such shares
+    are never made into rows: they add nothing to a sum, and each adds the
+    squared mean to the squared deviations."""
+    counts = checkpoint(counts)
+    clusters = [r.cluster_id for r in counts.select("cluster_id").distinct().collect()]  # at most k
+    totals = counts.groupBy("sample").agg(F.sum("n").alias("total"))
+    samples = totals.join(experiments.select("sample", "kind", "day").distinct(), "sample")
+    shares = counts.join(samples, "sample").select("kind", "day", "cluster_id", (F.col("n") / F.col("total")).alias("share"))
+    sizes = samples.groupBy("kind", "day").agg(F.count("*").alias("n_samples"))
+    sums = shares.groupBy("kind", "day", "cluster_id").agg(F.sum("share").alias("sum"))
+    means = (sizes.withColumn("cluster_id", F.explode(F.array(*map(F.lit, clusters)).cast("array<int>")))
+             .join(sums, ["kind", "day", "cluster_id"], "left")
+             .select("kind", "day", "cluster_id", "n_samples",
+                     (F.coalesce("sum", F.lit(0.0)) / F.col("n_samples")).alias("mean_share")))
+    away = F.col("share") - F.col("mean_share")
+    spread = (shares.join(means, ["kind", "day", "cluster_id"]).groupBy("kind", "day", "cluster_id")
+              .agg(F.sum(away * away).alias("squares"), F.count("*").alias("present")))
+    absent = F.col("n_samples") - F.coalesce("present", F.lit(0))
+    squares = F.coalesce("squares", F.lit(0.0)) + absent * F.col("mean_share") * F.col("mean_share")
+    return means.join(spread, ["kind", "day", "cluster_id"], "left").select(
+        "kind", "day", "cluster_id", "n_samples", "mean_share",
+        F.sqrt(F.try_divide(squares, F.col("n_samples") - 1)).alias("sd_share"))
+
+
+def population_time_course(spark: SparkSession, root: str) -> DataFrame:
+    """How the share of each cell population develops over the days of the
+    experiments, for each kind of tissue."""
+    counts = measurement_cluster_assignments(spark, root).groupBy("sample", "cluster_id").agg(F.count("*").alias("n"))
+    return time_course_of(counts, table(spark, root, "experiments"))
+
+
 def researcher_cluster_counts(spark: SparkSession, root: str) -> DataFrame:
     """Points credited to each researcher per cluster of the plain fit."""
     assigned = measurement_cluster_assignments(spark, root)

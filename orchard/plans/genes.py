@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators import itemsets as I
+from orchard.operators.comparison import groups_against_rest
+from orchard.operators.correlation import pairwise_correlations
 from orchard.session import checkpoint, scratch_path
 from orchard.sources import text
 from orchard.sources.tables import table
@@ -43,6 +45,15 @@ def strong_rows(expression: DataFrame, gene: int | None = None) -> DataFrame:
     return expression.filter(cond)
 
 
+def levels_of(expression: DataFrame) -> DataFrame:
+    """A patient's level of each gene: the mean log2 of the distinct positive
+    (and finite) values measured, so that repeated rows change nothing."""
+    value = F.col("expression_value")
+    distinct = (expression.filter((value > 0) & (value < float("inf")))
+                .select("patientid", "geneid", "expression_value").distinct())
+    return distinct.groupBy("patientid", "geneid").agg(F.avg(F.log2(value.cast("double"))).alias("level"))
+
+
 def baskets_of(patients: DataFrame, expression: DataFrame, by_disease: bool = False) -> DataFrame:
     """Distinct (patient, gene) pairs of cancer patients, with the disease
     token as an extra key when ``by_disease``."""
@@ -139,6 +150,29 @@ def approx_cancer_patient_count(spark: SparkSession, root: str, rsd: float = 0.0
     return both.agg(F.approx_count_distinct("patient", rsd).cast("long").alias("est_patients"))
 
 
+def gene_coexpression(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every two genes' levels over the patients with both: the
+    edges of a co-expression network, weak and negative ones included."""
+    pairs = pairwise_correlations(levels_of(table(spark, root, "gene_expression")), "patientid", "geneid", "level")
+    return pairs.select(F.col("column_a").alias("gene_a"), F.col("column_b").alias("gene_b"),
+                        F.col("n").alias("n_patients"), "correlation")
+
+
+def differential_gene_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Each gene's level in patients with a cancer type against all others, to
+    find the type's marker genes. Patients whose diseases are unknown (null)
+    take no part; those without any disease do."""
+    patients, expression = _inputs(spark, root)
+    values = levels_of(expression).select(F.col("patientid").alias("unit"), F.col("geneid").alias("item"),
+                                          F.col("level").alias("value"))
+    members = cancer_tokens_of(patients).select(F.col("id").alias("unit"), F.col("disease").alias("group"))
+    everyone = patients.filter(F.col("diseases").isNotNull()).select(F.col("id").alias("unit"))
+    return groups_against_rest(values, members, everyone).select(
+        F.col("group").alias("disease"), F.col("item").alias("geneid"), F.col("n_in").alias("n_with"),
+        F.col("n_out").alias("n_without"), F.col("mean_in").alias("mean_with"), F.col("mean_out").alias("mean_without"),
+        F.col("difference").alias("log2_fold_change"), F.col("t").alias("t_stat"))
+
+
 def frequent_gene_sets(spark: SparkSession, root: str) -> DataFrame:
     """Gene sets of size 1-3 expressed together in >= 30% of cancer patients."""
     return mine(spark, *_inputs(spark, root))
@@ -277,3 +311,31 @@ SELECT r.items AS antecedent, s.items AS itemset,
 FROM fs r JOIN fs s ON r.size < s.size AND list_has_any(s.items, r.items)
 WHERE CAST(s.support AS DOUBLE) / r.support >= 0.6
 """
+
+_LEVELS_SQL = """levels AS (
+  SELECT patientid, geneid, avg(log2(v::DOUBLE)) AS level
+  FROM (SELECT DISTINCT patientid, geneid, expression_value AS v FROM gene_expression WHERE expression_value > 0)
+  GROUP BY ALL)"""
+
+GENE_COEXPRESSION_SQL = f"""
+WITH {_LEVELS_SQL}
+SELECT a.geneid AS gene_a, b.geneid AS gene_b, count(*) AS n_patients,
+       CASE WHEN min(a.level) < max(a.level) AND min(b.level) < max(b.level) THEN corr(a.level, b.level) END AS correlation
+FROM levels a JOIN levels b ON a.patientid = b.patientid AND a.geneid < b.geneid
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DIFFERENTIAL_GENE_EXPRESSION_SQL = f"""
+WITH {_LEVELS_SQL}, tokens AS ({CANCER_PATIENTS_SQL}),
+sides AS (
+  SELECT disease, id, (id, disease) IN (SELECT (id, disease) FROM tokens) AS inside
+  FROM (SELECT DISTINCT id FROM patients WHERE diseases IS NOT NULL), (SELECT DISTINCT disease FROM tokens)),
+m AS (
+  SELECT disease, geneid, count(*) FILTER (inside) AS n_with, count(*) FILTER (NOT inside) AS n_without,
+         avg(level) FILTER (inside) AS mean_with, avg(level) FILTER (NOT inside) AS mean_without,
+         var_samp(level) FILTER (inside) AS v, var_samp(level) FILTER (NOT inside) AS w
+  FROM sides JOIN levels ON id = patientid GROUP BY ALL)
+SELECT disease, geneid, n_with, n_without, mean_with, mean_without, mean_with - mean_without AS log2_fold_change,
+       CASE WHEN v + w > 0 THEN (mean_with - mean_without) / sqrt(v / n_with + w / n_without) END AS t_stat
+FROM m WHERE n_with > 0 AND n_without > 0
+"""

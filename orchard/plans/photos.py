@@ -9,12 +9,13 @@ locality holding a large share of all photos costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.places import (LOCALITY_TYPE, NEIGHBOURHOOD_TYPE, locality_path,
                                       path_to_name)
 from orchard.functions.tags import is_place_tag, is_year_tag, place_words, split_tokens
+from orchard.operators.ordered import with_previous
 from orchard.operators.ranking import top_k, top_n_per_group
 from orchard.sources.tables import table
 
@@ -72,6 +73,26 @@ def locality_counts_of(photos: DataFrame, places: DataFrame, require_tags: bool
             .agg(F.sum("n").alias("photo_count")))
 
 
+def taken_at(written: str = "date_taken") -> Column:
+    """The time of a photo, without a time zone: null unless it is a real date
+    and time written yyyy-MM-dd HH:mm:ss, with or without a fraction."""
+    form = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+    return F.when(F.col(written).rlike(form), F.col(written).try_cast("timestamp_ntz"))
+
+
+def moves_of(photos: DataFrame, places: DataFrame) -> DataFrame:
+    """Moves between localities: neighbours in an owner's photos, ordered by
+    time and id, whose localities differ."""
+    loc = place_localities_of(places).select("place_id", "locality_path")
+    once = photos.select("photo_id", "owner", "place_id", taken_at().alias("taken")).filter("taken IS NOT NULL")
+    stops = once.dropDuplicates(["photo_id"]).join(loc, "place_id").select("owner", "taken", "photo_id", "locality_path")
+    pairs = with_previous(stops, "owner", ["taken", "photo_id"], ["locality_path"])
+    moves = pairs.filter(F.col("previous_locality_path") != F.col("locality_path"))
+    per_owner = (moves.groupBy(F.col("previous_locality_path").alias("from_path"), F.col("locality_path").alias("to_path"),
+                               "owner").agg(F.count("*").alias("n")))
+    return per_owner.groupBy("from_path", "to_path").agg(F.sum("n").alias("n_moves"), F.count("*").alias("n_owners"))
+
+
 def top_localities_of(counts: DataFrame, k: int = TOP_LOCALITIES) -> DataFrame:
     order = [F.col("photo_count").desc(), F.col("locality").desc(),
              F.col("locality_path").desc()]
@@ -202,6 +223,14 @@ def approx_top_locality_tags(spark: SparkSession, root: str, k: int = TOP_LOCALI
             .select("locality_path", "tag_rank", "tag", "est_count"))
 
 
+def locality_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Where photographers go next: moves between localities, with the number
+    of owners who made them."""
+    moves = moves_of(*_inputs(spark, root))
+    return moves.select("from_path", "to_path", path_to_name("from_path").alias("from_locality"),
+                        path_to_name("to_path").alias("to_locality"), "n_moves", "n_owners")
+
+
 # ---------------------------------------------------- result SQL (DuckDB)
 # Each statement runs over views named after the tables and states what the
 # job of the same name returns; tests compare the two.
@@ -305,3 +334,16 @@ LOCALITY_ALL_PHOTO_COUNTS_SQL = "WITH " + _LOCALITIES_SQL.replace(
     "WHERE ph.tags IS NOT NULL AND ph.tags <> ''", "") + """
 SELECT locality_path, locality, count(*) AS photo_count FROM located GROUP BY 1, 2
 """
+
+LOCALITY_FLOWS_SQL = "WITH " + _LOCALITIES_SQL + r""",
+once AS (
+  SELECT DISTINCT photo_id, owner, place_id, try_cast(date_taken AS TIMESTAMP) AS taken FROM photos
+  WHERE regexp_full_match(date_taken, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?')),
+stops AS (
+  SELECT owner, locality_path AS to_path, locality AS to_locality,
+         lag(locality_path) OVER w AS from_path, lag(locality) OVER w AS from_locality
+  FROM once JOIN named USING (place_id) WHERE taken IS NOT NULL
+  WINDOW w AS (PARTITION BY owner ORDER BY taken, photo_id))
+SELECT from_path, to_path, from_locality, to_locality, count(*) AS n_moves, count(DISTINCT owner) AS n_owners
+FROM stops WHERE from_path <> to_path GROUP BY ALL
+"""

@@ -10,13 +10,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import (language_model, licence_scan, line_templates, packing, perplexity_filter, sampled_pieces,
-                         simhash, token_counts, toxicity, vector_graph)
+from orchard.llm import (filter_audit, language_model, licence_scan, line_templates, packing, perplexity_filter,
+                         sampled_pieces, simhash, token_counts, toxicity, url_rules, vector_graph)
 from orchard.sources.tables import table
 
 TOXIC_FROM = 0.3
 CONTEXT_TOKENS, SEQUENCE_TOKENS = 2048, 4096
 END_ID = 2
+#: Which pages may be read: host, path and verdict.
+SITE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def _tokenizer(name: str, folder: str | None) -> str:
@@ -107,3 +110,14 @@ def sampled_segmentations(spark: SparkSession, root: str, tokenizers: str | None
     docs = table(spark, root, "documents")
     cut = docs.select("doc_id", sampled_pieces.encode_sampled(F.col("text"), F.col("doc_id"), path).alias("cut"))
     return cut.select("doc_id", F.col("cut.ids").alias("piece_ids"), (F.octet_length("cut.ids") / 4).cast("int").alias("n_pieces"), "cut.lossless")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The site rule that decides on every page's address, and its verdict."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_rules.judge(table(spark, root, "pages"), rules)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes from every source, in every order of the filters."""
+    return filter_audit.audit(table(spark, root, "documents"), table(spark, root, "labels"), F.col("source"))

@@ -7,6 +7,7 @@ email or address only becomes null.
 from __future__ import annotations
 
 import datetime as dt
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,11 +18,8 @@ AS_OF = dt.date(2024, 1, 1)
 NAME_PATTERN = "^[A-Za-z ]+$"
 # Birthdays: day-month-year with 1-2 digit day and month and a 4-digit year.
 BIRTHDAY_PATTERN = "^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
-# Emails: one '@' between a local part and either a host name, whose last label
-# has two or more letters, or four numbers in brackets.
-EMAIL_LOCAL = r"^[\w.!#$%&'*+/=?^`{|}~-]+$"
-HOST_NAME = r"^([A-Za-z\d-]+\.)+[A-Za-z]{2,}$"
-HOST_NUMBERS = r"^\[\d{1,3}(\.\d{1,3}){3}]$"
+# What the part of an email before the '@' may hold beside letters and digits.
+LOCAL_SIGNS = ".!#$%&'*+/=?^_`{|}~-"
 # Postal state whose part must continue with digits and spaces only.
 STATE = "NSW"
 
@@ -62,11 +60,27 @@ def normalize_phone(text) -> Column:
                   F.regexp_replace(t, "^0+(?!$)", ""))
 
 
+def _only(text: Column, allowed: str) -> Column:
+    """Whether a text has characters, and none but those allowed."""
+    return (F.length(text) > 0) & (F.translate(text, allowed, "") == "")
+
+
+def _is_domain(text: Column) -> Column:
+    """Two or more labels between dots, the last one a word of two letters or
+    more; or four numbers of up to three digits in brackets."""
+    labels = F.split(text, r"\.")
+    last = F.element_at(labels, -1)
+    named = (F.size(labels) > 1) & F.forall(labels, lambda label: _only(label, ascii_letters + digits + "-"))
+    numbers = F.split(F.substring(text, F.lit(2), F.length(text) - 2), r"\.")
+    address = (F.size(numbers) == 4) & F.forall(numbers, lambda n: _only(n, digits) & (F.length(n) <= 3))
+    return ((named & _only(last, ascii_letters) & (F.length(last) > 1))
+            | (text.startswith("[") & text.endswith("]") & address))
+
+
 def normalize_email(text) -> Column:
     t = _col(text)
-    parts = F.split(t, "@", -1)
-    local, host = F.get(parts, F.lit(0)), F.get(parts, F.lit(1))
-    valid = (F.size(parts) == 2) & local.rlike(EMAIL_LOCAL) & (host.rlike(HOST_NAME) | host.rlike(HOST_NUMBERS))
+    sides = F.split(t, "@")
+    valid = (F.size(sides) == 2) & _only(F.get(sides, F.lit(0)), ascii_letters + digits + LOCAL_SIGNS) & _is_domain(F.get(sides, F.lit(1)))
     return F.when(F.coalesce(valid, F.lit(False)), t)
 
 

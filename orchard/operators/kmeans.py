@@ -10,7 +10,6 @@ no points disappears for good, so k can shrink.
 
 from __future__ import annotations
 
-import hashlib
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field

@@ -164,7 +164,8 @@ v AS (
                                 split_part(birthday, '-', 3), '%d-%m-%Y') AS DATE) END AS bd,
     list_filter(string_split(regexp_replace(address, '^\s+|\s+$', '', 'g'), ','),
                 lambda p: upper(regexp_extract(p, '^\s*(\S+)', 1)) = 'NSW'
-                          AND length(regexp_extract(p, '^\s*\S+([\s\S]*)$', 1)) > 0) AS deciding
+                          AND length(regexp_extract(p, '^\s*\S+([\s\S]*)$', 1)) > 0) AS deciding,
+    string_split(email, '@') AS email_sides, string_split(email_sides[2], '.') AS labels
   FROM blocks)
 SELECT position,
        coalesce(regexp_full_match(name, '[A-Za-z ]+'), false)
@@ -173,10 +174,14 @@ SELECT position,
        CASE WHEN bd < DATE '2024-01-01' THEN bd END AS birthday,
        CASE WHEN regexp_full_match(phone, '[0-9]+')
             THEN CASE WHEN ltrim(phone, '0') = '' THEN '0' ELSE ltrim(phone, '0') END END AS phone,
-       CASE WHEN len(string_split(email, '@')) = 2
-                 AND regexp_full_match(split_part(email, '@', 1), '[\w.!#$%&''*+/=?^`{|}~-]+')
-                 AND (regexp_full_match(split_part(email, '@', 2), '([A-Za-z\d-]+\.)+[A-Za-z]{2,}')
-                      OR regexp_full_match(split_part(email, '@', 2), '\[\d{1,3}(\.\d{1,3}){3}\]'))
+       CASE WHEN len(email_sides) = 2 AND email_sides[1] <> ''
+                 AND translate(lower(email_sides[1]), 'abcdefghijklmnopqrstuvwxyz0123456789.!#$%&''*+/=?^_`{|}~-', '') = ''
+                 AND ((len(labels) > 1 AND len(labels[-1]) > 1
+                       AND len(list_filter(labels, lambda x: regexp_full_match(x, '[A-Za-z0-9-]+'))) = len(labels)
+                       AND regexp_full_match(labels[-1], '[A-Za-z]+'))
+                      OR (email_sides[2][1] = '[' AND email_sides[2][-1] = ']' AND len(labels) = 4
+                          AND len(list_filter(string_split(email_sides[2][2:-2], '.'),
+                                              lambda x: regexp_full_match(x, '[0-9]{1,3}'))) = 4))
             THEN email END AS email,
        CASE WHEN regexp_full_match(regexp_replace(regexp_extract(deciding[1], '^\s*\S+([\s\S]*)$', 1),
                                                   '^\s+|\s+$', '', 'g'), '[ 0-9]+')

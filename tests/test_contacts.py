@@ -214,3 +214,11 @@ def test_history_of_one_busy_contact(spark):
     got = rows_of(K.history(K.replay(events.limit(0)), events, width=10))
     want = [(s[0], k[1], *s[1:], a, b, by) for k, s, a, b, by in sequential_versions([r.asDict() for r in events.collect()])]
     assert got == sorted(want, key=repr) and len(got) > 30
+
+
+def test_emails(spark):
+    good = ["a@b.co", "A.b!#$%&'*+/=?^_`{|}~-9@x-1.example.ORG", "a@[1.22.333.4]", "a@-.aa"]
+    bad = [None, "", "@b.co", "a@", "a@b", "a@b.c", "a@b.c1", "a@b..co", "a@.co", "a@b.co.", "a@@b.co", "a@b@c.de", "a b@c.de", "é@b.co",
+           "a@[1.2.3]", "a@[1.2.3.4444]", "a@[1.2.3.]", "a@1.2.3.4", "a@[", "a@[]", "a@b_c.de", "a@b.co\n"]
+    df = spark.createDataFrame([(e,) for e in good + bad], "e string")
+    assert [r[0] for r in df.select(fc.normalize_email("e")).collect()] == good + [None] * len(bad)

@@ -33,15 +33,18 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates.
-    Groups without any id keep one row of each text."""
+    """Keeps one document of each group of near duplicates: that with the smallest
+    id, of several with this id the one whose text has the smallest hash. Unlike
+    texts all stay, even if they share an id or have none."""
     groups = simhash.near_duplicates(docs)
-    firsts = checkpoint(groups.filter(F.col("id").eqNullSafe(F.col("group_id"))).groupBy("id").count())
-    left = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["id"]), "left_semi")
-    if firsts.filter("count > 1").isEmpty():
-        return left
-    text = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))  # the table repeats rows or lacks ids
-    return left.withColumn("_text", text).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    own = F.col("id").eqNullSafe(F.col("group_id"))
+    rows = groups.filter(own).groupBy("root", "id", "text_hash").agg(F.count("*").alias("n"))
+    firsts = checkpoint(rows.groupBy("root", "id").agg(F.min(F.struct("text_hash", "n")).alias("first"))
+                        .select("id", "first.*"))
+    left = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["id"])
+                     & (F.xxhash64(docs["text"]) == firsts["text_hash"]), "left_semi")
+    repeated = not firsts.filter("n > 1").isEmpty()
+    return left.dropDuplicates(["doc_id", "text"]) if repeated else left
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,12 +61,20 @@ STAGES = [
 ]
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Deletes a table that this run has written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents table. What a stage returns is written
-    to the shared folder and read again by the next."""
-    docs = table(spark, sf_dir, "documents")
+    to the shared folder and read again by the next, after which it is deleted."""
+    docs, before = table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if before:
+            discard(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs

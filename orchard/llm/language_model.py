@@ -21,6 +21,8 @@ from orchard.session import checkpoint
 
 END = b"\n"
 BLOCK_BYTES = 32_000_000
+#: Partitions of the model for each block of text.
+PARTS_A_BLOCK = 8
 SCHEMA = ("id long, learnt boolean, n_bytes long, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double, bits_per_byte double")
 
@@ -38,29 +40,43 @@ def _keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return (hashes | np.uint64(1 << 63)).view(np.int64), n_tokens, context_tree.codes(plain), n_bytes
 
 
+def _merged(sums: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return sum_by_key(*(np.concatenate(x) for x in zip(*sums)))
+
+
+def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values of the wanted keys, all of which are among the sorted `keys`."""
+    distinct, inverse = np.unique(wanted, return_inverse=True)
+    return values[np.searchsorted(keys, distinct)][inverse]
+
+
 def _count_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Keys that a block uses, with their counts in texts to learn from."""
-    found = []
+    """Keys that a block uses, with their counts in texts to learn from. Sums of
+    pieces are merged as soon as two are of like size, so that few are held."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     learn = rows["learn"].to_numpy(np.int64)
     for start, texts in chunks(rows["text"]):
         named, n_tokens, codes, n_bytes = _keys(texts)
         known = learn[start:start + len(texts)]
-        found.append(sum_by_key(np.concatenate([named, codes]), np.concatenate([known.repeat(n_tokens), known.repeat(n_bytes)])))
-    keys, counts = sum_by_key(*(np.concatenate(x) for x in zip(*found)))
-    return pd.DataFrame({"block": rows["block"].iloc[0], "key": keys, "n": counts})
+        held.append(sum_by_key(np.concatenate([named, codes]), np.concatenate([known.repeat(n_tokens), known.repeat(n_bytes)])))
+        while len(held) > 1 and len(held[-2][0]) < 2 * len(held[-1][0]):
+            held.append(_merged([held.pop(), held.pop()]))
+    keys, counts = _merged(held)
+    return pd.DataFrame({"block": np.full(len(keys), rows["block"].iloc[0], np.int32), "key": keys, "n": counts})
 
 
 def _score_block(tokens_seen: int, words_seen: int):
     def score(rows: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         if rows.empty:
             return pd.DataFrame(columns=[c.split()[0] for c in SCHEMA.split(", ")])
-        index, value = pd.Index(entries["key"]), entries["value"].to_numpy()
+        order = np.argsort(entries["key"].to_numpy())
+        keys, values = entries["key"].to_numpy()[order], entries["value"].to_numpy()[order]
         parts = []
         for _, texts in chunks(rows["text"]):
             named, n_tokens, codes, n_bytes = _keys(texts)
-            counts, first = value[index.get_indexer(named)], np.cumsum(n_tokens) - n_tokens
+            counts, first = _looked_up(named, keys, values), np.cumsum(n_tokens) - n_tokens
             base = np.add.reduceat(np.log10((counts + 1) / (tokens_seen + words_seen + 1)), first)
-            score = np.add.reduceat(value[index.get_indexer(codes)], np.cumsum(n_bytes) - n_bytes)
+            score = np.add.reduceat(_looked_up(codes, keys, values), np.cumsum(n_bytes) - n_bytes)
             parts.append((n_bytes, n_tokens, np.add.reduceat((counts > 0).astype(int), first), base, score))
         n_bytes, n_tokens, n_known, base, score = map(np.concatenate, zip(*parts))
         return pd.DataFrame({"id": rows["id"], "learnt": rows["learn"], "n_bytes": n_bytes, "n_tokens": n_tokens,
@@ -124,11 +140,14 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = rows.withColumn("block", text_blocks(rows, block_bytes, F.col("id"), F.col("text"))).groupBy("block")
+    count, block = text_blocks(rows, block_bytes, F.col("id"), F.col("text"))
+    blocks = rows.withColumn("block", block).groupBy("block")
     asked = blocks.applyInPandas(_count_block, "block int, key long, n long")
-    # codes of a subtree meet in one partition, and the checkpoint keeps partitions as they are
+    # codes of a subtree meet in one partition, and the checkpoint keeps partitions as they are;
+    # their number is given, for Spark would join small ones to larger than a task should hold
     subtree = F.shiftright("key", 8 * (context_tree.DEPTH + 1 - context_tree.CROWN))
-    parts = checkpoint(asked.repartition(F.when(F.col("key") < 0, F.col("key")).otherwise(subtree)).mapInPandas(
+    spread = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), PARTS_A_BLOCK * count)
+    parts = checkpoint(asked.repartition(spread, F.when(F.col("key") < 0, F.col("key")).otherwise(subtree)).mapInPandas(
         _gather, "tokens long, words long, keys binary, counts binary, uses binary, blocks binary"))
     tokens_seen, words_seen = parts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     # at most 256 contexts x 255 decisions, whatever the corpus

@@ -27,7 +27,8 @@ from orchard.llm.texts import chunks, spaced_words
 BINS = 64
 #: Tokens that are packed together; more are packed in several rounds.
 ROUND_TOKENS = 4_000_000
-REMEMBERED = 1_500_000
+#: Words whose token ids a Python process keeps between tasks, some 40 MB.
+REMEMBERED = 200_000
 SCHEMA = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple[int, int, int]  # document, first token, length

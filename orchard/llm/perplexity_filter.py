@@ -6,6 +6,10 @@ that it predicts much better are repetitive; both leave the language's band.
 A text that its own language's model predicts badly may mix languages or carry
 the wrong label, so each stretch of it is judged by the model that fits it best.
 
+A first model has learnt from the junk too, and finds it likely. It is therefore
+counted again, twice, from the texts close to the language's middle alone, which
+leaves junk of every kind far above all others.
+
 Letters are reduced to 32 symbols, so a model is one array of 32**4 numbers,
 ordered by the n-gram's code, however large the corpus is.
 """
@@ -25,11 +29,13 @@ from orchard.llm.texts import chunks
 
 SYMBOLS, ORDER = 32, 4
 SPACE, LINE, DIGIT, MARK, OTHER, START = range(26, 32)
+#: Times that a model is counted, and how many times the distance between the
+#: quartiles a text may lie beyond them to be counted again.
+FITS, NEAR = 3, 1.5
 #: Bounds of a band: so many times the distance between the quartiles below and
-#: above the median, and at least so many bits per character. Clean texts spread
-#: less far up than down, once each stretch is read in its own language.
+#: above the median, and at least so many bits per character.
 BELOW, LEAST_BELOW = 5.0, 0.15
-ABOVE, LEAST_ABOVE = 3.0, 0.1
+ABOVE, LEAST_ABOVE = 6.0, 0.25
 #: Characters that are judged by one language.
 STRETCH = 32
 LEAST_WORDS = 50
@@ -111,16 +117,6 @@ class QualityModel:
         return float(least.sum() / len(found))
 
 
-def _count_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for lang, rows in batch.groupby("lang"):
-            total = np.zeros(SYMBOLS**ORDER, np.int64)
-            for _, texts in chunks(rows["text"]):
-                total += np.bincount(np.concatenate([codes(t) for t in texts]), minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield pd.DataFrame({"lang": lang, "code": seen, "n": total[seen]})
-
-
 def _mean_bits(text: str, bits: np.ndarray) -> float:
     return float(bits[codes(text)].mean(dtype=float))
 
@@ -147,33 +143,62 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), _repeated_words(tokens))
 
 
+def _counted(rows: DataFrame, before) -> dict[str, np.ndarray]:
+    """Bits of all n-grams by language. Texts near the middle of the fit `before`
+    (bits and quartiles, broadcast) are counted, or else all texts, each with
+    every n-gram once, so that signs after each word of a few weigh little."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits, middle = before.value if before else ({}, {})
+        for batch in batches:
+            for lang, part in batch.groupby("lang"):
+                total = np.zeros(SYMBOLS**ORDER, np.int64)
+                low, _, high = middle.get(lang, (0, 0, np.inf))
+                reach = NEAR * (high - low)
+                for _, texts in chunks(part["text"]):
+                    found = [codes(t) for t in texts]
+                    if not before:
+                        found = [np.unique(c) for c in found]
+                    elif lang in middle:
+                        found = [c for c in found if low - reach <= bits[lang][c].mean(dtype=float) <= high + reach]
+                    if found:
+                        total += np.bincount(np.concatenate(found), minlength=len(total))
+                seen = np.flatnonzero(total)
+                if len(seen):
+                    yield pd.DataFrame({"lang": lang, "code": seen, "n": total[seen]})
+
+    counts = (rows.mapInPandas(count, "lang string, code int, n long")
+              .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
+    bits = {}
+    for lang, part in counts.groupby("lang"):
+        table = np.zeros(SYMBOLS**ORDER, np.int64)
+        table[part["code"]] = part["n"]
+        bits[lang] = kneser_ney(table)
+    return bits
+
+
 def fit(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> QualityModel:
-    """Counts a model for each language over all its texts, and sets its band
-    around the median text of `LEAST_WORDS` words or more. Rows without a
-    language are one of their own; null and empty texts are passed over."""
+    """Counts a model for each language over all its texts, `FITS` times, and
+    sets its band around the median text of `LEAST_WORDS` words or more. Rows
+    without a language are one of their own; null and empty texts are passed
+    over."""
+    context = docs.sparkSession.sparkContext
     rows = docs.select(F.coalesce(F.col(lang_column), F.lit("")).alias("lang"),
                        F.col(text_column).alias("text")).filter("text <> ''")
-    counted = (rows.mapInPandas(_count_rows, "lang string, code int, n long")
-               .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
-    bits = {}
-    for lang, part in counted.groupby("lang"):
-        counts = np.zeros(SYMBOLS**ORDER, np.int64)
-        counts[part["code"]] = part["n"]
-        bits[lang] = kneser_ney(counts)
-
-    held = docs.sparkSession.sparkContext.broadcast(bits)  # 4 MB a language
-
-    @F.pandas_udf("double")
-    def mean_bits(texts: pd.Series, langs: pd.Series) -> pd.Series:
-        return pd.Series([_mean_bits(t, held.value[lang]) for t, lang in zip(texts, langs)], dtype=float)
-
-    long = F.size(F.split("text", r"[ \t-\r]+")) >= LEAST_WORDS
-    spread = rows.filter(long).select("lang", mean_bits("text", "lang").alias("bits"))
-    quarters = spread.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000).alias("q")).collect()
-    bands = {}
-    for lang, (low, middle, high) in quarters:
-        bands[lang] = (middle - max(BELOW * (high - low), LEAST_BELOW), middle,
-                       middle + max(ABOVE * (high - low), LEAST_ABOVE))
+    held = None
+    for _ in range(FITS):
+        bits = _counted(rows, held)
+        latest = context.broadcast(bits)  # 4 MB a language
+
+        @F.pandas_udf("double")
+        def mean_bits(texts: pd.Series, langs: pd.Series) -> pd.Series:
+            return pd.Series([_mean_bits(t, latest.value[lang]) if len(t.encode("utf-8", "replace").split()) >= LEAST_WORDS else None
+                              for t, lang in zip(texts, langs)], dtype=float)
+
+        spread = rows.select("lang", mean_bits("text", "lang").alias("bits")).filter("bits IS NOT NULL")
+        middle = {lang: q for lang, q in spread.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)).collect()}
+        held = context.broadcast((bits, middle))
+    bands = {lang: (half - max(BELOW * (high - low), LEAST_BELOW), half, half + max(ABOVE * (high - low), LEAST_ABOVE))
+             for lang, (low, half, high) in middle.items()}
     return QualityModel(bits, bands)
 
 

@@ -89,15 +89,18 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 2, id_colum
                     text_column: str = "text") -> DataFrame:
     """Groups texts whose fingerprints are linked, directly or through others.
 
-    Returns for each row of `docs` its id, its fingerprint (signed long) and
-    the smallest id of its group. Equal texts always share a group; texts
+    Returns for each row of `docs` its id, a hash of its text (`text_hash`), its
+    fingerprint (`print`, a signed long), the group's smallest fingerprint
+    (`root`), which names it, and the smallest id of the group. Equal texts always share a group; texts
     without words form one. Rows with a null id are grouped by their text, and
     count as a group's smallest only if it has no other id: then that is null.
     An empty table gives no rows. Other columns are neither read nor returned.
     """
-    rows = checkpoint(docs.select(F.col(id_column).cast("long").alias("id"), simhash(F.col(text_column), width).alias("print")))
+    rows = checkpoint(docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"),
+                                  simhash(F.col(text_column), width).alias("print")))
     distinct = rows.groupBy("print").agg(F.min("id").alias("first"))
     roots = components(linked_pairs(distinct, distance)).withColumnRenamed("node", "print")
     groups = checkpoint(distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print")))
     smallest = groups.groupBy("root").agg(F.min("first").alias("group_id"))
-    return rows.join(groups.join(smallest, "root").select("print", "group_id"), "print").select("id", "print", "group_id")
+    named = groups.join(smallest, "root").select("print", "root", "group_id")
+    return rows.join(named, "print").select("id", "text_hash", "print", "root", "group_id")

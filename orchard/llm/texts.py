@@ -29,11 +29,12 @@ def chunks(texts: Iterable[str | None], size: int = 1_000_000) -> Iterator[tuple
         yield start, held
 
 
-def text_blocks(docs: DataFrame, block_bytes: int, *parts: Column) -> Column:
-    """A block number for every row, such that a block holds about
-    `block_bytes` of text at every size of the table."""
+def text_blocks(docs: DataFrame, block_bytes: int, *parts: Column) -> tuple[int, Column]:
+    """The number of blocks, and the one that each row is in, such that a block
+    holds about `block_bytes` of text at every size of the table."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return F.pmod(F.xxhash64(*parts), F.lit(1 + total // block_bytes)).cast("int")
+    count = 1 + total // block_bytes
+    return count, F.pmod(F.xxhash64(*parts), F.lit(count)).cast("int")
 
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,8 @@
+from collections import Counter, defaultdict
+from itertools import product
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from orchard.llm.perplexity_filter import ORDER, SYMBOLS, codes, fit, kneser_ney, measures, verdict
@@ -59,3 +63,50 @@ def test_junk_leaves_the_band_and_mixed_languages_stay(spark):
     model = fit(docs)
     judged = docs.select("doc_id", verdict(F.col("text"), F.col("lang"), model, spark)["kept"].alias("kept")).collect()
     assert [r.doc_id for r in judged if not r.kept] == [202, 203]
+
+
+def test_kneser_ney_equals_its_definition():
+    text = "ab ba! abba 1 ab\n" * 3 + "ba ab bb #a"
+    padded = [31] * (ORDER - 1) + [int(c) % SYMBOLS for c in codes(text)]
+    grams = [Counter(tuple(padded[i:i + ORDER]) for i in range(len(text)))]
+    for _ in range(ORDER - 1):  # shorter ones count in how many longer ones they end
+        grams.append(Counter(g[1:] for g in grams[-1]))
+    discounts = []
+    for table in grams:
+        n1, n2, n3, n4 = (max(sum(v == k for v in table.values()), 1) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        discounts.append((0, min(max(1 - 2 * y * n2 / n1, .1), .9), min(max(2 - 3 * y * n3 / n2, .1), 1.9), min(max(3 - 4 * y * n4 / n3, .1), 2.9)))
+    after = [defaultdict(dict) for _ in grams]
+    for level, table in enumerate(grams):
+        for gram, n in table.items():
+            after[level][gram[:-1]][gram[-1]] = n
+
+    def chance(context, letter, level):
+        if level == ORDER:
+            return 1 / SYMBOLS
+        seen = after[level].get(context)
+        below = chance(context[1:], letter, level + 1)
+        if not seen:
+            return below
+        taken = sum(discounts[level][min(n, 3)] for n in seen.values())
+        own = seen.get(letter, 0)
+        return (own - discounts[level][min(own, 3)] + taken * below) / sum(seen.values())
+
+    bits = kneser_ney(np.bincount(codes(text), minlength=SYMBOLS**ORDER)).reshape((SYMBOLS,) * ORDER)
+    for gram in product((0, 1, 2, 26, 29, 31), repeat=ORDER):
+        assert bits[gram] == pytest.approx(-np.log2(chance(gram[:-1], gram[-1], 0)), abs=1e-4)
+
+
+def test_junk_of_every_language_goes_and_clean_texts_stay(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    model = fit(docs)
+    judged = docs.join(labels, "doc_id").select("lang", "quality", "toxic", verdict(F.col("text"), F.col("lang"), model, spark).alias("v"))
+    rows = judged.filter("NOT v.base_failed").groupBy("lang", "quality", F.col("toxic") == 1).agg(F.count("*"), F.count_if(~F.col("v.kept"))).collect()
+    clean, junk = defaultdict(lambda: np.zeros(2)), defaultdict(lambda: np.zeros(2))
+    for lang, quality, toxic, *counts in rows:
+        if quality == 1:
+            clean[lang] += counts
+        elif quality == 0 and not toxic:
+            junk[lang] += counts
+    assert len(junk) == 4 and all(lost >= .8 * n for n, lost in junk.values())
+    assert all(lost <= .01 * n for n, lost in clean.values())

@@ -21,3 +21,18 @@ def test_an_empty_corpus_gives_no_sequences(spark, sf0001, tmp_path):
     docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     spark.read.parquet(f"{sf0001}/labels.parquet").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_unlike_texts_with_one_id_stay(spark, sf0001):
+    """Made-up texts, of which two share an id and one repeats."""
+    texts = [(1, "the first text is about apples and how they grow"), (1, "a second one tells of ships that cross the sea"),
+             (2, "the first text is about apples and how they grow"), (None, "nobody gave this one a number but it is fine"),
+             (None, "this has no number either and speaks of snow"), (3, "quite another story of a house on a hill"),
+             (3, "quite another story of a house on a hill"), (4, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, "en", "made up", 0, "_") for i, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long, _text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001)
+    got = sorted(((r.doc_id, r.text) for r in left.collect()), key=repr)
+    assert left.columns == docs.columns and len(got) == 6
+    assert sorted((t for i, t in got if t), key=repr) == sorted({t for _, t in texts if t}, key=repr)
+    assert (1, texts[0][1]) in got and (1, texts[1][1]) in got

@@ -1,3 +1,7 @@
+import random
+import re
+from collections import Counter, defaultdict
+
 from orchard.llm.line_templates import drop_recurring_lines
 
 
@@ -50,3 +54,64 @@ def test_odd_rows(docs_of, spark):
 def test_runs_without_python(docs_of):
     plan = drop_recurring_lines(docs_of([(1, "a")]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def brute(docs):
+    """Numbers of the lines that go, from every line of every document as the rules have it."""
+    lines = []
+    for doc, text in docs:
+        for at, raw in enumerate(text.split("\n")):
+            words = raw.split()
+            fields = ["<*>" if re.search(r"\d", w) else w for w in words]
+            if words:
+                lines.append((doc, at, tuple(fields if 2 * fields.count("<*>") <= len(words) else words)))
+    firsts, branches = defaultdict(lambda: float("inf")), defaultdict(dict)
+    for doc, _, words in lines:
+        for leaf in leaves(words):
+            firsts[leaf] = min(firsts[leaf], doc)
+        if len(words) >= 8:
+            known = branches[len(words), words[:3]]
+            known[words] = min(doc, known.get(words, doc))
+    for (size, _), known in branches.items():
+        if len(known) < 2:
+            continue
+        top = [max((n, w) for w, n in Counter(line[i] for line in known).items()) for i in range(3, size)]
+        voted = [w if 2 * n > len(known) else None for n, w in top]
+        alike = {line: sum(a == b for a, b in zip(line[3:], voted)) for line in known}
+        followers = [line for line, n in alike.items() if n >= .7 * len(voted) and n >= 5]
+        for line in followers:
+            firsts[line] = min(firsts[line], *(known[f] for f in followers), float("inf"))
+    gone = defaultdict(set)
+    for doc, at, words in lines:
+        if doc > min(firsts[leaf] for leaf in leaves(words)):
+            gone[doc].add(at)
+    return gone
+
+
+def leaves(words):
+    found, part = [words], -(-(len(words) - 3) // 4)
+    if len(words) >= 8:
+        found += [(len(words), i, words[:3 + i * part], words[3 + (i + 1) * part:]) for i in range(4)]
+    return found
+
+
+def test_dropped_lines_equal_brute_force(docs_of):
+    r = random.Random(8)
+    frames = ["the {} door of {} was opened by {} and then shut again by {} at noon".split()]
+    frames += [[r.choice("abcdefgh") for _ in range(r.randint(1, 14))] for _ in range(14)]
+
+    def line():
+        words = [w if w != "{}" else r.choice(["x1", "red", "blue", "old", "new", "cat"]) for w in r.choice(frames)]
+        for _ in range(r.choice([0, 0, 0, 1, 2, 3])):
+            words[r.randrange(len(words))] = r.choice(["7", "k", "m", "n", "p9"])
+        return r.choice([" ", "  ", "\t"]).join(words)
+
+    docs = [(i, "\n".join(line() if r.random() < .9 else " " for _ in range(r.randint(1, 6)))) for i in r.sample(range(500), 150)]
+    gone = brute(docs)
+    want = {i: ("\n".join(x for at, x in enumerate(t.split("\n")) if at not in gone[i]), len(gone[i])) for i, t in docs}
+    assert texts(drop_recurring_lines(docs_of(docs))) == want and sum(map(len, gone.values())) > 100
+
+
+def test_short_lines_may_stay(docs_of):
+    got = texts(drop_recurring_lines(docs_of([(1, "yes\none two three"), (2, "yes\none two three")]), least_words=2))
+    assert got == {1: ("yes\none two three", 0), 2: ("yes", 1)}

@@ -27,6 +27,9 @@ PARTS = 4
 #: voted, and at least so many words.
 LIKENESS, LEAST_ALIKE = 0.7, 5
 FIELD = "<*>"
+#: Tables of up to so many rows, each of a few numbers, are sent to every task
+#: instead of moving the texts that they are joined with.
+FEW_ROWS = 2_000_000
 
 
 def _lines(docs: DataFrame, text: Column) -> DataFrame:
@@ -58,6 +61,12 @@ def _leaves() -> list[Column]:
             *(F.when(long, c).alias(f"cut{i}") for i, c in enumerate(cuts))]
 
 
+def _near(rows: DataFrame) -> DataFrame:
+    """Writes rows of a few numbers, and lets them be broadcast if they are few."""
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
 def _voted(lines: DataFrame) -> DataFrame:
     """Lines that follow the vote of their branch, with the first document that
     holds any such line: whole, voted_first. `lines` holds each once."""
@@ -105,12 +114,15 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     open_branches = (known.filter("branch IS NOT NULL AND first = since").groupBy("branch")
                      .agg(F.min("first").alias("a"), F.max("first").alias("b")).filter("a < b").select("branch"))
     voters = checkpoint(known.join(open_branches, "branch", "left_semi").select("whole", "branch", "first"))
-    holders = texts.join(voters.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    holders = texts.join(_near(voters.select(F.col("first").alias("id")).distinct()), "id", "left_semi")
     written = _lines(holders.select("text"), F.col("text")).select(F.xxhash64("line").alias("whole"), "line")
     ballots = written.join(voters, "whole").dropDuplicates(["whole"])
     since = F.least("since", "voted_first")
-    recurring = known.join(_voted(ballots), "whole", "left").filter(since < F.col("last")).select("whole", since.alias("since"))
-    dropped = lines.join(recurring, "whole").filter("id > since").groupBy("key").agg(F.collect_set("at").alias("places"))
+    recurring = _near(known.join(_voted(ballots), "whole", "left").filter(since < F.col("last")).select("whole", since.alias("since")))
+    gone = checkpoint(lines.join(recurring, "whole").filter("id > since").select("key", "at"))
+    dropped = gone.groupBy("key").agg(F.collect_set("at").alias("places"))
+    if gone.count() <= FEW_ROWS:
+        dropped = F.broadcast(dropped)
     # columns of `docs` stay inside one, so that none can clash
     held = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key")).join(dropped, "key", "left")
     text, places = F.col("doc").getField(text_column), F.col("places")

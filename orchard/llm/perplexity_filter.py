@@ -143,18 +143,18 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), _repeated_words(tokens))
 
 
-def _counted(rows: DataFrame, before) -> dict[str, np.ndarray]:
-    """Bits of all n-grams by language. Texts near the middle of the fit `before`
-    (bits and quartiles, broadcast) are counted, or else all texts, each with
+def _counted(rows: DataFrame, before, middle: dict[str, list[float]]) -> dict[str, np.ndarray]:
+    """Bits of all n-grams by language. Texts near the `middle` (quartiles) of the
+    fit `before` (bits, broadcast) are counted, or else all texts, each with
     every n-gram once, so that signs after each word of a few weigh little."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits, middle = before.value if before else ({}, {})
+        bits = before.value if before else {}
         for batch in batches:
             for lang, part in batch.groupby("lang"):
                 total = np.zeros(SYMBOLS**ORDER, np.int64)
                 low, _, high = middle.get(lang, (0, 0, np.inf))
                 reach = NEAR * (high - low)
-                for _, texts in chunks(part["text"]):
+                for _, texts in chunks(part["text"], 200_000):
                     found = [codes(t) for t in texts]
                     if not before:
                         found = [np.unique(c) for c in found]
@@ -184,9 +184,9 @@ def fit(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.coalesce(F.col(lang_column), F.lit("")).alias("lang"),
                        F.col(text_column).alias("text")).filter("text <> ''")
-    held = None
+    latest, middle = None, {}
     for _ in range(FITS):
-        bits = _counted(rows, held)
+        bits = _counted(rows, latest, middle)
         latest = context.broadcast(bits)  # 4 MB a language
 
         @F.pandas_udf("double")
@@ -196,7 +196,6 @@ def fit(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -
 
         spread = rows.select("lang", mean_bits("text", "lang").alias("bits")).filter("bits IS NOT NULL")
         middle = {lang: q for lang, q in spread.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)).collect()}
-        held = context.broadcast((bits, middle))
     bands = {lang: (half - max(BELOW * (high - low), LEAST_BELOW), half, half + max(ABOVE * (high - low), LEAST_ABOVE))
              for lang, (low, half, high) in middle.items()}
     return QualityModel(bits, bands)

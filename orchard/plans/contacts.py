@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import contacts as K
+from orchard.operators.graph import components
+from orchard.operators.likeness import alike_within
 from orchard.operators.selection import keep_smallest
+from orchard.session import checkpoint
 from orchard.sources.tables import table
 
 
@@ -59,6 +62,20 @@ def contact_rejections(spark: SparkSession, root: str) -> DataFrame:
     return book.unionByName(cmd)
 
 
+def likely_duplicate_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the book that likely describe one person, for review: they share
+    a birthday, phone or email and their names differ by two letters at most,
+    directly or through others. Rejected records take part."""
+    book = checkpoint(validate_contacts(spark, root).filter(F.col("name").isNotNull()).select(
+        "position", "accepted", "name", F.col("birthday").cast("string").alias("birthday"), "phone", F.lower("email").alias("email")))
+    shared = F.explode(F.array(*[F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{c} "), c)) for c in ("birthday", "phone", "email")]))
+    records = book.select(F.col("position").alias("id"), F.lower("name").alias("name"), shared.alias("block")).filter("block IS NOT NULL")
+    groups = checkpoint(components(alike_within(records)))
+    sizes = groups.groupBy("root").agg(F.count("*").alias("group_size"))
+    return book.join(groups.join(sizes, "root"), F.col("position") == F.col("node")).select(
+        "position", F.col("root").alias("group_position"), "group_size", "accepted", "name")
+
+
 def parse_contact_commands(spark: SparkSession, root: str) -> DataFrame:
     """Typed change and lookup rows of the recognised command lines."""
     return _parsed(spark, root)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators import kmeans
+from orchard.operators.graph import team_influence
 from orchard.operators.selection import keep_smallest
 from orchard.session import checkpoint
 from orchard.sources.tables import table
@@ -118,6 +119,15 @@ def sample_researchers(spark: SparkSession, root: str) -> DataFrame:
     return researchers_of(table(spark, root, "experiments"))
 
 
+def researcher_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Researchers ranked by their place in the network of people who work on
+    the same samples."""
+    named = researchers_of(table(spark, root, "experiments")).groupBy("sample").agg(
+        F.array_sort(F.collect_set("researcher")).alias("members"))  # those of one sample
+    teams = named.groupBy("members").agg(F.count("*").alias("times"))
+    return team_influence(teams).select(F.col("member").alias("researcher"), F.col("n").alias("n_samples"), "score")
+
+
 def researcher_measurement_counts(spark: SparkSession, root: str) -> DataFrame:
     """Valid measurements credited to each researcher through their samples."""
     per_sample = valid_counts_per_sample(table(spark, root, "measurements"))

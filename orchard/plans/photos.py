@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orchard.functions.places import (LOCALITY_TYPE, NEIGHBOURHOOD_TYPE, locality_path,
                                       path_to_name)
 from orchard.functions.tags import is_place_tag, is_year_tag, place_words, split_tokens
+from orchard.operators.bursts import bursts
 from orchard.operators.ordered import with_previous
 from orchard.operators.ranking import top_k, top_n_per_group
 from orchard.sources.tables import table
@@ -231,6 +232,17 @@ def locality_flows(spark: SparkSession, root: str) -> DataFrame:
                         path_to_name("to_path").alias("to_locality"), "n_moves", "n_owners")
 
 
+def tag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a tag was suddenly used far more often than usual, such
+    as festivals or storms."""
+    photos = (table(spark, root, "photos").select("photo_id", "tags", taken_at().cast("date").alias("day"))
+              .filter("day IS NOT NULL").dropDuplicates(["photo_id"]))
+    tags = F.array_distinct(F.filter(F.split("tags", " "), lambda t: t != ""))
+    events = photos.select("day", F.explode(tags).alias("kind")).groupBy("kind", "day").agg(F.count("*").alias("n"))
+    found = bursts(events, photos.groupBy("day").agg(F.count("*").alias("cases")))
+    return found.select(F.col("kind").alias("tag"), "first_day", "last_day", F.col("n").alias("n_photos"), "weight")
+
+
 # ---------------------------------------------------- result SQL (DuckDB)
 # Each statement runs over views named after the tables and states what the
 # job of the same name returns; tests compare the two.

@@ -6,6 +6,9 @@ but the last return the columns of the documents table.
 """
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +17,29 @@ from orchard.session import checkpoint, scratch_path
 from orchard.sources.tables import table
 
 
+#: Rows that go to Python at once. Texts are long, and stages follow each other in
+#: the same executors.
+BATCH_ROWS = 1_000
+
+
+def in_small_batches(stage: Callable) -> Callable:
+    """Sets the session to small batches, which hold when the stage's result is read."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that the toxicity classifier rejects."""
     model = toxicity.train(docs, table(spark, sf_dir, "labels"))
     return docs.filter(toxicity.toxicity_score(F.col("text"), model) < jobs.TOXIC_FROM)
 
 
+@in_small_batches
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out short and repetitive documents and those of unusual perplexity."""
     model = perplexity_filter.fit(docs)
@@ -32,6 +52,7 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: that with the smallest
     id, of several with this id the one whose text has the smallest hash. Unlike
@@ -47,6 +68,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return left.dropDuplicates(["doc_id", "text"]) if repeated else left
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the token ids of the documents into training sequences."""
     return jobs.sequences_of(docs)

@@ -36,6 +36,8 @@ FITS, NEAR = 3, 1.5
 #: above the median, and at least so many bits per character.
 BELOW, LEAST_BELOW = 5.0, 0.15
 ABOVE, LEAST_ABOVE = 6.0, 0.25
+#: Languages that a task counts at once, 8 MB each.
+HELD_LANGUAGES = 8
 #: Characters that are judged by one language.
 STRETCH = 32
 LEAST_WORDS = 50
@@ -149,9 +151,21 @@ def _counted(rows: DataFrame, before, middle: dict[str, list[float]]) -> dict[st
     every n-gram once, so that signs after each word of a few weigh little."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = before.value if before else {}
+        totals: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pd.DataFrame]:
+            for lang, total in totals.items():
+                seen = np.flatnonzero(total)
+                if len(seen):
+                    yield pd.DataFrame({"lang": lang, "code": seen, "n": total[seen]})
+            totals.clear()
+
         for batch in batches:
             for lang, part in batch.groupby("lang"):
-                total = np.zeros(SYMBOLS**ORDER, np.int64)
+                if lang not in totals:
+                    if len(totals) == HELD_LANGUAGES:
+                        yield from counted()
+                    totals[lang] = np.zeros(SYMBOLS**ORDER, np.int64)
                 low, _, high = middle.get(lang, (0, 0, np.inf))
                 reach = NEAR * (high - low)
                 for _, texts in chunks(part["text"], 200_000):
@@ -161,10 +175,8 @@ def _counted(rows: DataFrame, before, middle: dict[str, list[float]]) -> dict[st
                     elif lang in middle:
                         found = [c for c in found if low - reach <= bits[lang][c].mean(dtype=float) <= high + reach]
                     if found:
-                        total += np.bincount(np.concatenate(found), minlength=len(total))
-                seen = np.flatnonzero(total)
-                if len(seen):
-                    yield pd.DataFrame({"lang": lang, "code": seen, "n": total[seen]})
+                        totals[lang] += np.bincount(np.concatenate(found), minlength=SYMBOLS**ORDER)
+        yield from counted()
 
     counts = (rows.mapInPandas(count, "lang string, code int, n long")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())

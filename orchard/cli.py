@@ -156,6 +156,7 @@ TEXT_JOBS = ("locality_photo_counts", "researcher_measurement_counts", "cancer_t
 
 STREAMS = {
     "locality_photo_counts_stream": photos_stream.locality_photo_counts_stream,
+    "photo_sessions_stream": photos_stream.photo_sessions_stream,
     "researcher_measurement_counts_stream": cytometry_stream.researcher_measurement_counts_stream,
     "maintain_contacts_stream": contacts_stream.maintain_contacts_stream,
 }

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from orchard.operators import kmeans
 from orchard.operators.graph import team_influence
+from orchard.operators.ranks import rank_correlation
 from orchard.operators.selection import keep_smallest
 from orchard.session import checkpoint
 from orchard.sources.tables import table
 
 SCATTER_LOW, SCATTER_HIGH = 1, 150000
 MARKERS = ("ly6c", "cd11b", "sca1")
+ALL_MARKERS = ("cd48", "ly6g", "cd117", "sca1", "cd11b", "cd150", "cd11c", "b220", "ly6c", "cd3", "cd19", "cd45", "cd8a", "nk11")
 K, SEED, STEPS = 10, 0, 10
 FIXED_BOX = (-1.0, 6.0)
 KEEP_NUM, KEEP_DEN = 9, 10
@@ -40,6 +42,14 @@ def points_of(measurements: DataFrame) -> DataFrame:
     return measurements.filter(is_valid() & present).select("sample", *MARKERS)
 
 
+def signals_of(measurements: DataFrame) -> DataFrame:
+    """One row for each marker that a valid measurement has: (sample, marker, acq_time, value)."""
+    signals = F.array(*[F.struct(F.lit(m).alias("marker"), F.col(m).alias("value")) for m in ALL_MARKERS])
+    timed = measurements.filter(is_valid() & F.col("acq_time").isNotNull() & ~F.isnan("acq_time"))
+    return (timed.select("sample", "acq_time", F.explode(signals).alias("signal")).select("sample", "signal.marker", "acq_time", "signal.value")
+            .filter(F.col("value").isNotNull() & ~F.isnan("value")))
+
+
 def researchers_of(experiments: DataFrame) -> DataFrame:
     """One row per researcher named on a sample: split on ';', trim spaces."""
     names = F.transform(F.split("researchers", ";", -1), lambda s: F.trim(s))
@@ -245,6 +255,13 @@ def measurement_clusters_refit_all(spark: SparkSession, root: str) -> DataFrame:
     return kmeans.summary_frame(spark, result, MARKERS)
 
 
+def signal_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the signal of a marker rose or fell while a sample was measured: the
+    rank correlation of value and time. Faulty acquisitions stand out."""
+    found = rank_correlation(signals_of(table(spark, root, "measurements")), ["sample", "marker"], "acq_time", "value")
+    return found.withColumnRenamed("n", "n_cells")
+
+
 # ---------------------------------------------------- result SQL (DuckDB)
 
 _VALID = "fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000"
@@ -290,3 +307,19 @@ SELECT j AS cluster_id,
   l2 + CAST(('0x' || substr(md5('0:' || j || ':2'), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0 * (h2 - l2) AS sca1
 FROM b, j WHERE l0 IS NOT NULL
 """
+
+SIGNAL_DRIFT_SQL = f"""
+WITH signals AS (
+  UNPIVOT (SELECT sample, acq_time, {", ".join(ALL_MARKERS)} FROM measurements WHERE {_VALID} AND NOT isnan(acq_time))
+  ON {", ".join(ALL_MARKERS)} INTO NAME marker VALUE value),
+ranked AS (
+  SELECT sample, marker,
+         rank() OVER (PARTITION BY sample, marker ORDER BY acq_time)
+         + (count(*) OVER (PARTITION BY sample, marker, acq_time) - 1) / 2 AS a,
+         rank() OVER (PARTITION BY sample, marker ORDER BY value)
+         + (count(*) OVER (PARTITION BY sample, marker, value) - 1) / 2 AS b
+  FROM signals WHERE NOT isnan(value))
+SELECT sample, marker, count(*) AS n_cells,
+       CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS rho
+FROM ranked GROUP BY sample, marker
+"""

@@ -9,19 +9,25 @@ locality holding a large share of all photos costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.places import (LOCALITY_TYPE, NEIGHBOURHOOD_TYPE, locality_path,
                                       path_to_name)
 from orchard.functions.tags import is_place_tag, is_year_tag, place_words, split_tokens
 from orchard.operators.bursts import bursts
+from orchard.operators.cosine import most_similar
+from orchard.operators.nearest import nearest_sites
 from orchard.operators.ordered import with_previous
 from orchard.operators.ranking import top_k, top_n_per_group
+from orchard.session import checkpoint
 from orchard.sources.tables import table
 
 TOP_LOCALITIES = 50
 TOP_TAGS = 10
+SIMILAR_LOCALITIES = 10
+#: Seconds between two photos from which a new outing begins.
+SESSION_GAP = 6 * 3600
 
 
 # ---------------------------------------------------------------- operators
@@ -94,6 +100,69 @@ def moves_of(photos: DataFrame, places: DataFrame) -> DataFrame:
     return per_owner.groupBy("from_path", "to_path").agg(F.sum("n").alias("n_moves"), F.count("*").alias("n_owners"))
 
 
+def _seconds(written: str) -> Column:
+    """Seconds since 1970 of a time that is written without a time zone."""
+    at = F.col(written).cast("timestamp_ntz")
+    return F.unix_date(at.cast("date")).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+
+
+def stops_of(photos: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Photos counted by owner, slot of ``gap`` seconds and place, with the first and
+    last time. All photos of an owner and slot belong to one outing. Photos without
+    a real time are left out; each photo is given once."""
+    taken = photos.filter(taken_at().isNotNull()).select("owner", "place_id", F.substring("date_taken", 1, 19).alias("taken"))
+    return taken.groupBy("owner", F.floor(_seconds("taken") / gap).alias("slot"), "place_id").agg(
+        F.min("taken").alias("first_taken"), F.max("taken").alias("last_taken"), F.count("*").alias("n_photos"))
+
+
+def merged_stops(stops: DataFrame) -> DataFrame:
+    """Stops of several sets of photos as one."""
+    return stops.groupBy("owner", "slot", "place_id").agg(
+        F.min("first_taken").alias("first_taken"), F.max("last_taken").alias("last_taken"), F.sum("n_photos").alias("n_photos"))
+
+
+def sessions_of(stops: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Outings: runs of an owner's photos, each taken less than ``gap`` seconds after
+    the one before. An owner has one row for each slot here, four a day at most,
+    however many photos there are."""
+    slots = stops.groupBy("owner", "slot").agg(F.min("first_taken").alias("first_taken"), F.max("last_taken").alias("last_taken"))
+    in_order = Window.partitionBy("owner").orderBy("slot")
+    pause = _seconds("first_taken") - F.lag(_seconds("last_taken")).over(in_order)
+    begun = slots.withColumn("begins", F.when(F.coalesce(pause < gap, F.lit(False)), 0).otherwise(1))
+    session = begun.select("owner", "slot", F.sum("begins").over(in_order).alias("session"))
+    places = (stops.join(session, ["owner", "slot"]).groupBy("owner", "session", "place_id")
+              .agg(F.min("first_taken").alias("first_taken"), F.max("last_taken").alias("last_taken"), F.sum("n_photos").alias("n_photos")))
+    return places.groupBy("owner", "session").agg(
+        F.min("first_taken").alias("first_taken"), F.max("last_taken").alias("last_taken"), F.sum("n_photos").alias("n_photos"),
+        F.count_if(F.col("place_id") != "").alias("n_places")).drop("session")
+
+
+def nearest_localities_of(places: DataFrame) -> DataFrame:
+    """The nearest locality of each place id that has none itself; null if the place or
+    all localities lack a point. A repeated id lies at its smallest latitude."""
+    found = place_localities_of(places)
+    valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    at = places.filter(valid).groupBy("place_id").agg(F.min(F.struct("latitude", "longitude")).alias("at")).select("place_id", "at.*")
+    localities = found.filter(F.col("place_type_id") == LOCALITY_TYPE)
+    sites = localities.join(at, "place_id").select(F.struct("place_id", "locality_path").alias("site"), "latitude", "longitude")
+    without = places.select("place_id").filter("place_id IS NOT NULL").distinct().join(found, "place_id", "left_anti")
+    near = nearest_sites(without.join(at, "place_id").withColumnRenamed("place_id", "id"), sites)
+    return without.join(near, F.col("place_id") == F.col("id"), "left").select(
+        without["place_id"], F.col("site.place_id").alias("nearest_place_id"), "site.locality_path", "distance_m")
+
+
+def similar_localities_of(tag_counts: DataFrame, keep: int = SIMILAR_LOCALITIES) -> DataFrame:
+    """The localities whose tags are most alike. A tag weighs its count times the
+    logarithm of how rare it is among localities."""
+    counts = checkpoint(tag_counts)
+    localities = counts.select("locality_path").distinct().count()
+    rarity = counts.groupBy("tag").agg(F.log(localities / F.count("*")).alias("rarity")).filter("rarity > 0")
+    weights = counts.join(rarity, "tag").select(
+        F.col("locality_path").alias("item"), F.col("tag").alias("term"), (F.col("tag_count") * F.col("rarity")).alias("weight"))
+    return most_similar(weights, keep).select(F.col("item").alias("locality_path"), F.col("rank").alias("similar_rank"),
+                                              F.col("other").alias("similar_path"), "similarity")
+
+
 def top_localities_of(counts: DataFrame, k: int = TOP_LOCALITIES) -> DataFrame:
     order = [F.col("photo_count").desc(), F.col("locality").desc(),
              F.col("locality_path").desc()]
@@ -243,6 +312,22 @@ def tag_bursts(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("kind").alias("tag"), "first_day", "last_day", F.col("n").alias("n_photos"), "weight")
 
 
+def photo_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every photographer's outings, with their photos and places."""
+    return sessions_of(stops_of(table(spark, root, "photos").dropDuplicates(["photo_id"])))
+
+
+def nearest_localities(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest locality of every place without one, so that its photos can
+    count in locality statistics."""
+    return nearest_localities_of(table(spark, root, "places"))
+
+
+def similar_localities(spark: SparkSession, root: str) -> DataFrame:
+    """Where else to go: the ten localities tagged most like each one."""
+    return similar_localities_of(locality_tag_counts(spark, root))
+
+
 # ---------------------------------------------------- result SQL (DuckDB)
 # Each statement runs over views named after the tables and states what the
 # job of the same name returns; tests compare the two.
@@ -359,3 +444,49 @@ stops AS (
 SELECT from_path, to_path, from_locality, to_locality, count(*) AS n_moves, count(DISTINCT owner) AS n_owners
 FROM stops WHERE from_path <> to_path GROUP BY ALL
 """
+
+PHOTO_SESSIONS_SQL = r"""
+WITH once AS (
+  SELECT DISTINCT photo_id, owner, place_id, date_trunc('second', try_cast(date_taken AS TIMESTAMP)) AS taken FROM photos
+  WHERE regexp_full_match(date_taken, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?')),
+begun AS (
+  SELECT *, coalesce(taken - lag(taken) OVER (PARTITION BY owner ORDER BY taken) < INTERVAL 6 HOUR, false) AS goes_on
+  FROM once WHERE taken IS NOT NULL),
+numbered AS (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY owner ORDER BY taken) AS session FROM begun)
+SELECT owner, strftime(min(taken), '%Y-%m-%d %H:%M:%S') AS first_taken, strftime(max(taken), '%Y-%m-%d %H:%M:%S') AS last_taken,
+       count(*) AS n_photos, count(DISTINCT nullif(place_id, '')) AS n_places
+FROM numbered GROUP BY owner, session
+"""
+
+NEAREST_LOCALITIES_SQL = "WITH " + _LOCALITIES_SQL + """,
+point AS (
+  SELECT place_id, min({'a': latitude, 'o': longitude}) AS p FROM places
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY place_id),
+sites AS (SELECT place_id, locality_path, point.p FROM loc JOIN named USING (place_id) JOIN point USING (place_id) WHERE loc.p.t = 7),
+lacking AS (SELECT DISTINCT place_id FROM places WHERE place_id NOT IN (SELECT place_id FROM loc)),
+pairs AS (
+  SELECT l.place_id, s.place_id AS site, s.locality_path,
+         sin(radians(s.p.a - point.p.a) / 2) ** 2
+         + cos(radians(s.p.a)) * cos(radians(point.p.a)) * sin(radians(s.p.o - point.p.o) / 2) ** 2 AS h
+  FROM lacking l JOIN point USING (place_id) CROSS JOIN sites s),
+best AS (
+  SELECT place_id, min({'d': CAST(round(2 * 6371000 * asin(sqrt(least(h, 1)))) AS BIGINT), 's': site, 'l': locality_path}) AS b
+  FROM pairs GROUP BY place_id)
+SELECT place_id, b.s AS nearest_place_id, b.l AS locality_path, b.d AS distance_m FROM lacking LEFT JOIN best USING (place_id)
+"""
+
+SIMILAR_LOCALITIES_SQL = "WITH " + _LOCALITIES_SQL + _TAGS_SQL + """,
+rarity AS (
+  SELECT tag, ln((SELECT count(DISTINCT locality_path) FROM tag_counts) / count(*)) AS r FROM tag_counts GROUP BY tag),
+weights AS (SELECT locality_path, tag, tag_count * r AS w FROM tag_counts JOIN rarity USING (tag) WHERE r > 0),
+lengths AS (SELECT locality_path, sqrt(sum(w * w)) AS length FROM weights GROUP BY locality_path),
+products AS (
+  SELECT a.locality_path, b.locality_path AS similar_path, sum(a.w * b.w) AS product
+  FROM weights a JOIN weights b ON a.tag = b.tag AND a.locality_path <> b.locality_path GROUP BY ALL),
+pairs AS (
+  SELECT p.locality_path, similar_path, least(round(product / a.length / b.length, 9), 1) AS similarity
+  FROM products p JOIN lengths a ON p.locality_path = a.locality_path JOIN lengths b ON similar_path = b.locality_path)
+SELECT locality_path, CAST(row_number() OVER (PARTITION BY locality_path ORDER BY similarity DESC, similar_path) AS INT) AS similar_rank,
+       similar_path, similarity
+FROM pairs WHERE similarity > 0 QUALIFY similar_rank <= 10
+"""

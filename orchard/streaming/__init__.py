@@ -2,5 +2,5 @@
 
 Each job reads a table folder as a file stream, keeps its aggregation state
 in the checkpoint folder (so a restart resumes without counting a row
-twice) and rewrites the result table after every micro-batch.
+twice) and writes a new version of the result table after every micro-batch.
 """

@@ -4,7 +4,7 @@ The stream's state is, per key, the "latest event" maxima of the replay
 (latest add, latest delete, latest value of each field).  Maxima do not
 depend on arrival order, so commands arriving in any batches still take
 effect in seq order.  After each batch the maxima of all touched keys are
-merged with those of the loaded book and the contact table is rewritten.
+merged with those of the loaded book and the contact table gets a new version.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import contacts as K
-from orchard.sources.tables import table, written
-from orchard.streaming.common import StreamPaths, run_to_end, table_stream
+from orchard.sources.tables import table
+from orchard.streaming.common import StreamPaths, Versions, run_to_end, table_stream
 
 
 def maintain_contacts_stream(spark: SparkSession, root: str, paths: StreamPaths | None = None,
@@ -29,13 +29,15 @@ def maintain_contacts_stream(spark: SparkSession, root: str, paths: StreamPaths
     events = K.command_events(K.parse_commands(commands)).withColumn("lname", F.lower("name"))
     state = events.groupBy("lname", "birthday").agg(*[F.max(e).alias(n) for n, e in exprs.items()])
 
+    versions = Versions(spark, paths.output)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         merged = (batch.unionByName(book_state).groupBy("lname", "birthday")
                   .agg(*[F.max(n).alias(n) for n in exprs]))
-        (merged.select("birthday", *K.state_columns()).filter("present")
-         .select(*K.CONTACT_COLUMNS).write.mode("overwrite").parquet(paths.output))
+        present = merged.select("birthday", *K.state_columns()).filter("present")
+        versions.write(present.select(*K.CONTACT_COLUMNS), batch_id + 1)
 
-    if written(spark, paths.output) is None:  # the loaded book is the table's first version
-        K.replay(book).write.parquet(paths.output)
+    if versions.latest() is None:
+        versions.write(K.replay(book), 0)  # the loaded book
     run_to_end(state, paths, write)
-    return spark.read.parquet(paths.output)
+    return versions.latest()

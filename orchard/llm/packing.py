@@ -12,7 +12,6 @@ import json
 import os
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
 from string import punctuation
 
 import numpy as np
@@ -26,9 +25,11 @@ from orchard.llm.texts import chunks, spaced_words
 #: Classes of lengths in the histogram.
 BINS = 64
 #: Tokens that are packed together; more are packed in several rounds.
-ROUND_TOKENS = 4_000_000
-#: Words whose token ids a Python process keeps between tasks, some 40 MB.
+ROUND_TOKENS = 2_000_000
+#: Words whose token ids a task keeps between batches, some 40 MB.
 REMEMBERED = 200_000
+#: Characters that are cut into words at once.
+CUT_AT_ONCE = 250_000
 SCHEMA = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple[int, int, int]  # document, first token, length
@@ -93,9 +94,11 @@ class Encoder(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [ids.tobytes() for ids in self._encode(texts)]
-        if len(self) >= REMEMBERED:
-            self.clear()
         split = [spaced_words(t) for t in texts]
+        if len(self) >= REMEMBERED:  # the words in use stay
+            used = {w: self[w] for words in split for w in words if w in self}
+            self.clear()
+            self.update(used)
         found = [list(map(self.get, words)) for words in split]
         new = [[i for i, ids in enumerate(known) if ids is None] for known in found]
         self._learn({words[i] for words, places in zip(split, new) for i in places})
@@ -105,12 +108,6 @@ class Encoder(dict):
         return [b"".join(known) for known in found]
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """The encoder of this Python process, which later tasks find with its words."""
-    return Encoder(path)
-
-
 def combinations(bins: int = BINS) -> np.ndarray:
     """One column for each set of at most three length classes that add up to
     `bins`; its rows count the classes 1 to `bins`."""
@@ -190,11 +187,12 @@ def _pack_rows(path: str, window: int, end: int):
         return pd.DataFrame(flat, columns=[c.split()[0] for c in SCHEMA.split(", ")]).astype({"id": "Int64"})
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, first = encoder(path).encode, TaskContext.get().partitionId() << 40
+        # the task's own: a process outlives it, and would hold the words in later jobs
+        encode, first = Encoder(path).encode, TaskContext.get().partitionId() << 40
         ids: list = []
         tokens: list[bytes] = []
         for batch in batches:
-            for at, texts in chunks(batch["text"]):
+            for at, texts in chunks(batch["text"], CUT_AT_ONCE):
                 ids += [None if pd.isna(i) else int(i) for i in batch["id"].iloc[at:at + len(texts)]]
                 tokens += [t + last for t in encode([t or "" for t in texts])]
                 if sum(map(len, tokens)) >= 4 * ROUND_TOKENS:

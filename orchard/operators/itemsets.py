@@ -60,6 +60,11 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, thresholds: Da
         ext = (current.join(items.withColumnRenamed(item, "__next"), [*g, basket])
                .filter(F.col("__next") > F.element_at("items", -1))
                .select(*g, basket, F.concat("items", F.array("__next")).alias("items")))
+        if size != max_size:
+            # both the counts and the next level read these rows: written once,
+            # the join isn't run again, plans stay short, and a lost executor
+            # costs no earlier level
+            ext = checkpoint(ext)
         counts = ext.groupBy(*g, "items").agg(F.count(F.lit(1)).alias("support"))
         fk = (_with_threshold(counts, t, g).filter(F.col("support") >= F.col("t")).drop("t")
               .persist(StorageLevel.MEMORY_AND_DISK))
@@ -69,10 +74,7 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, thresholds: Da
         levels.append(fk)
         if size == max_size:
             break
-        # each level refers to the previous one twice (directly and through
-        # its counts); a reliable checkpoint keeps the plan from doubling per
-        # level and gives lost executors a written copy to restart from
-        current = checkpoint(ext.join(fk.select(*g, "items"), [*g, "items"], "left_semi"))
+        current = ext.join(fk.select(*g, "items"), [*g, "items"], "left_semi")
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -106,6 +108,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENC
     Returns (antecedent, itemset, consequent, confidence).
     """
     sets = itemsets.select("items", "support")
+    confidence = F.col("s_sup").cast("double") / F.col("r_sup").cast("double")
     if match == "subset":
         pairs = (sets.filter(F.size("items") > 1)
                  .select(F.col("items").alias("itemset"), F.col("support").alias("s_sup"),
@@ -113,16 +116,18 @@ def association_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENC
                  .join(sets.select(F.col("items").alias("antecedent"),
                                    F.col("support").alias("r_sup")), "antecedent"))
     elif match == "overlap":
+        sets = sets.distinct()
         r = sets.select(F.col("items").alias("antecedent"), F.col("support").alias("r_sup"),
                         F.explode("items").alias("gene"))
         s = sets.select(F.col("items").alias("itemset"), F.col("support").alias("s_sup"),
                         F.explode("items").alias("gene"))
+        # a pair meets at each gene it shares, and counts at the smallest
         pairs = (r.join(s, "gene").filter(F.size("antecedent") < F.size("itemset"))
-                 .select("antecedent", "itemset", "r_sup", "s_sup").distinct())
+                 .filter(confidence >= min_confidence)
+                 .filter(F.col("gene") == F.array_min(F.array_intersect("antecedent", "itemset"))))
     else:
         raise ValueError(f"unknown match mode {match!r}")
-    conf = F.col("s_sup").cast("double") / F.col("r_sup").cast("double")
-    return (pairs.withColumn("confidence", conf)
+    return (pairs.withColumn("confidence", confidence)
             .filter(F.col("confidence") >= min_confidence)
             .select("antecedent", "itemset",
                     F.array_except("itemset", "antecedent").alias("consequent"), "confidence"))

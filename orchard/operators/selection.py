@@ -7,8 +7,10 @@ groups larger than ``max_exact`` are narrowed by repeated histograms of the
 first order column: each pass counts rows per (group, bucket) - a small
 aggregate - and keeps only the bucket that holds the cut.  Rows below it are
 kept outright, rows above it dropped, and only the remaining band (at most
-``max_exact`` rows unless the column is one repeated value) is ranked with a
-window.  Groups of at most ``max_exact`` rows are ranked directly.
+``max_exact`` rows) is ranked with a window.  If more rows than that share one
+value, they are narrowed by the next order column in the same way; only rows
+equal in all numeric order columns are ranked together whatever their number.
+Groups of at most ``max_exact`` rows are ranked directly.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def _lit_map(values: dict) -> Column:
@@ -39,6 +42,7 @@ def keep_smallest(df: DataFrame, group: str, order: Sequence[str], quotas: dict,
     small = {g for g, n in sizes.items() if n <= max_exact}
     # band[g] = (lo, hi, kept_below) for groups narrowed by histogram
     band: dict = {}
+    in_band: dict = {}
     large = [g for g in sizes if g not in small and quotas.get(g, 0) > 0]
     if large:
         rng = (df.filter(F.col(group).isin(large)).groupBy(group)
@@ -77,6 +81,10 @@ def keep_smallest(df: DataFrame, group: str, order: Sequence[str], quotas: dict,
     need_all = {g: quotas.get(g, 0) for g in small}
     for g, (_, _, below) in band.items():
         need_all[g] = quotas[g] - below
+    # groups whose cut falls among too many rows of one value
+    tied = {}
+    if len(order) > 1 and isinstance(df.schema[order[1]].dataType, NumericType):
+        tied = {g: lo for g, (lo, hi, _) in band.items() if lo == hi and in_band[g] > max_exact}
     lo_all = _lit_map({g: v[0] for g, v in band.items()})
     hi_all = _lit_map({g: v[1] for g, v in band.items()})
     g_col = F.col(group)
@@ -84,9 +92,14 @@ def keep_smallest(df: DataFrame, group: str, order: Sequence[str], quotas: dict,
     lo_c, hi_c = F.element_at(lo_all, g_col), F.element_at(hi_all, g_col)
     sure = df.filter(banded & (F.col(key) < lo_c))
     cand = df.filter((g_col.isin(list(small)) if small else F.lit(False))
-                     | (banded & (F.col(key) >= lo_c) & (F.col(key) <= hi_c)))
+                     | (banded & ~g_col.isin(list(tied)) & (F.col(key) >= lo_c) & (F.col(key) <= hi_c)))
     w = Window.partitionBy(group).orderBy(*[F.col(c).asc() for c in order])
     need_c = F.element_at(_lit_map(need_all), g_col)
     ranked = (cand.withColumn("__rn", F.row_number().over(w))
               .filter(F.col("__rn") <= need_c).drop("__rn"))
+    if tied:
+        ties = df.filter(g_col.isin(list(tied)) & (F.col(key) == F.element_at(_lit_map(tied), g_col)))
+        ranked = ranked.unionByName(keep_smallest(
+            ties, group, order[1:], {g: need_all[g] for g in tied}, max_exact, buckets,
+            {g: in_band[g] for g in tied}))
     return sure.unionByName(ranked)

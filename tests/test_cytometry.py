@@ -57,6 +57,14 @@ def test_keep_smallest_matches_sort(spark, max_exact):
     assert got == sorted(want)
 
 
+def test_keep_smallest_narrows_by_the_next_column(spark):
+    # made-up group in which one distance is shared by most rows
+    rows = [(1, 5.0, t) for t in range(300)] + [(1, 1.0, t) for t in range(20)] + [(1, 9.0, 0)]
+    df = spark.createDataFrame(rows, "g int, d double, t int").repartition(4)
+    kept = keep_smallest(df, "g", ["d", "t"], {1: 170}, max_exact=30, buckets=4)
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(rows)[:170]
+
+
 def test_researcher_example(spark, make_df, tables_of):
     m = make_df([("s1", 1, 150000), ("s1", 500, 500), ("s1", 0, 500), ("s2", 10, 10),
                  ("s3", 150001, 10)], "sample string, fsc_a int, ssc_a int")

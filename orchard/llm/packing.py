@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.texts import chunks, spaced_words
+from orchard.llm.texts import chunks, releasing, spaced_words
 
 #: Classes of lengths in the histogram.
 BINS = 64
@@ -203,7 +203,7 @@ def _pack_rows(path: str, window: int, end: int):
         if tokens:
             yield rows(ids, tokens, first)
 
-    return packed
+    return releasing(packed)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,

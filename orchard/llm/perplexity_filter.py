@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.texts import chunks
+from orchard.llm.texts import chunks, releasing
 
 SYMBOLS, ORDER = 32, 4
 SPACE, LINE, DIGIT, MARK, OTHER, START = range(26, 32)
@@ -178,7 +178,7 @@ def _counted(rows: DataFrame, before, middle: dict[str, list[float]]) -> dict[st
                         totals[lang] += np.bincount(np.concatenate(found), minlength=SYMBOLS**ORDER)
         yield from counted()
 
-    counts = (rows.mapInPandas(count, "lang string, code int, n long")
+    counts = (rows.mapInPandas(releasing(count), "lang string, code int, n long")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
     bits = {}
     for lang, part in counts.groupby("lang"):

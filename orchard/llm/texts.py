@@ -1,10 +1,13 @@
 """Helpers that the text operators share."""
 from __future__ import annotations
 
+import ctypes
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,20 @@ def chunks(texts: Iterable[str | None], size: int = 1_000_000) -> Iterator[tuple
         yield start, held
 
 
+def releasing(task: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]):
+    """The same task, which hands its freed memory back to the system at its end.
+    Spark keeps the process for later tasks, and with it all that its
+    allocators still hold."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU library has it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def text_blocks(docs: DataFrame, block_bytes: int, *parts: Column) -> tuple[int, Column]:
     """The number of blocks, and the one that each row is in, such that a block
     holds about `block_bytes` of text at every size of the table."""

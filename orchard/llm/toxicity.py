@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orchard.llm.texts import releasing
+
 #: Texts that the classifier is fitted on, about this many of each kind.
 TOXIC_SAMPLE, CORPUS_SAMPLE = 4_000, 8_000
 #: A feature must be so much more common in toxic than in unlabelled texts, by
@@ -135,7 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
               .select("text", F.coalesce("confirmed", F.lit(False)).alias("confirmed"),
                       drawn("id", corpus_sample, total).alias("corpus"))
               .filter("confirmed OR corpus"))
-    rows = sample.repartition(1).mapInPandas(_fit_rows(prior), "feature string, weight double")
+    rows = sample.repartition(1).mapInPandas(releasing(_fit_rows(prior)), "feature string, weight double")
     return {r.feature: r.weight for r in rows.collect()} or {"": -10.0}
 
 

@@ -5,9 +5,10 @@ its feature vectors.  Score of x for c:
     log10(prior_c) + sum_d log10(1 / (1 + |x_d - mean_c[d]|))
 The prediction is the class with the greatest score, ties to the greatest
 label.  Means come from MLlib's ``Summarizer`` (a mergeable aggregate, so
-only partial sums are shuffled).  The fitted model is model-sized (classes x
-dimensions); it is collected once and inlined as a literal, so scoring is a
-projection over the test rows with no join.
+only partial sums are shuffled).  The fitted model has one row per class; a
+scalar subquery hands it to the scoring tasks as one value, so scoring is a
+projection over the test rows with no join, and the plan's size doesn't depend
+on the number of classes and dimensions.
 """
 
 from __future__ import annotations
@@ -31,15 +32,10 @@ def fit(train: DataFrame, label: str = "label", features: str = "features") -> D
             .select("label", "n", "prior", "mean"))
 
 
-def model_literal(model: DataFrame) -> Column:
-    """The collected model as a literal array of (label, log_prior, mean)."""
-    import math
-    rows = model.collect()
-    entries = [F.struct(F.lit(r["label"]).alias("label"),
-                        F.lit(math.log10(r["prior"])).alias("log_prior"),
-                        F.array(*[F.lit(float(x)) for x in r["mean"]]).alias("mean"))
-               for r in sorted(rows, key=lambda r: r["label"])]
-    return F.array(*entries)
+def model_column(model: DataFrame) -> Column:
+    """The whole model as one value: an array of (label, log_prior, mean)."""
+    entry = F.struct("label", F.log10("prior").alias("log_prior"), "mean")
+    return model.agg(F.sort_array(F.collect_list(entry))).scalar()
 
 
 def score_column(x: Column, model: Column) -> Column:
@@ -54,15 +50,13 @@ def score_column(x: Column, model: Column) -> Column:
 def predict(test: DataFrame, model: DataFrame, features: str = "features",
             out: str = "predicted_label") -> DataFrame:
     """Test rows with the best-scoring label (ties to the greatest label)."""
-    lit = model_literal(model)
-    scored = test.filter(F.col(features).isNotNull()).withColumn(
-        "__scores", score_column(F.col(features), lit))
-    return scored.withColumn(out, F.array_max("__scores")["label"]).drop("__scores")
+    scored = (test.filter(F.col(features).isNotNull()).withColumn("__model", model_column(model))
+              .withColumn("__scores", score_column(F.col(features), F.col("__model"))))
+    return scored.withColumn(out, F.array_max("__scores")["label"]).drop("__scores", "__model")
 
 
 def scores(test: DataFrame, model: DataFrame, key: str = "id", features: str = "features") -> DataFrame:
     """(key, label, score) for every test row and class."""
-    lit = model_literal(model)
-    return (test.filter(F.col(features).isNotNull())
-            .select(key, F.explode(score_column(F.col(features), lit)).alias("s"))
+    return (test.filter(F.col(features).isNotNull()).withColumn("__model", model_column(model))
+            .select(key, F.explode(score_column(F.col(features), F.col("__model"))).alias("s"))
             .select(key, F.col("s.label").alias("label"), F.col("s.score").alias("score")))

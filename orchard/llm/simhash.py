@@ -69,7 +69,9 @@ def linked_pairs(prints: DataFrame, distance: int) -> DataFrame:
                 keys.append(F.struct(F.lit(bit).alias("bit"), value.bitwiseAND(F.lit(kept)).alias("rest")))
         return F.array(*keys)
 
-    indexed = prints.select("print", F.inline(variants(F.col("print"))))
+    # Spark takes the index for as small as the values, of which it holds 64 rows
+    # each, and would broadcast it through the driver if not told to merge.
+    indexed = prints.select("print", F.inline(variants(F.col("print")))).hint("merge")
     a, b = indexed.alias("a"), indexed.alias("b")
     differ, bit = F.col("a.print").bitwiseXOR(F.col("b.print")), F.col("a.bit")
     # Of the keys that a pair shares, one counts: in the first segment with at

@@ -1,5 +1,6 @@
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from orchard.llm.simhash import fingerprint, linked_pairs, near_duplicates
 
@@ -28,6 +29,14 @@ def test_pairs_equal_brute_force(spark):
         assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_index_of_few_values_is_not_broadcast(spark):
+    """It has 64 rows a value, which would all pass through the driver."""
+    pairs = linked_pairs(spark.range(1000).select((F.col("id") * 8).alias("print")), 2)
+    assert pairs.count() > 0
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_reach_over_chains_and_odd_rows(docs_of):
     text = "it was a bright cold day in april and the clocks were striking thirteen " * 30
     rows = [(4, text), (9, text.upper()), (2, text + "again"), (7, None), (5, ""), (6, "something else"), (6, "something else"),

@@ -10,11 +10,19 @@ from orchard.llm.perplexity_filter import ORDER, SYMBOLS, codes, fit, kneser_ney
 
 def test_chances_add_up_and_seen_text_is_likelier():
     text = "the cat sat on the mat and the dog sat on the log " * 20
-    bits = kneser_ney(np.bincount(codes(text), minlength=SYMBOLS**ORDER))
-    assert np.allclose((2.0**-bits.reshape(-1, SYMBOLS)).sum(1), 1, atol=1e-4)
+    bits = kneser_ney(*np.unique(codes(text), return_counts=True))
+    assert np.allclose((2.0**-bits[np.arange(SYMBOLS**ORDER)].reshape(-1, SYMBOLS)).sum(1), 1, atol=1e-4)
     assert bits[codes("the dog sat")].mean() < 1.5 < bits[codes("xq zvw kjp")].mean()
 
 
+def test_only_ngrams_met_are_stored_by_sorted_hashes():
+    found, counts = np.unique(codes("a model of few letters " * 9), return_counts=True)
+    seen, contexts = kneser_ney(found, counts).tables[0]
+    assert len(seen.hashes) == len(found) + 1 and (np.diff(seen.hashes.astype(float)) > 0).all()
+    assert len(seen.find(found)[1]) == 0 and len(seen.find(np.arange(SYMBOLS**ORDER))[1]) == SYMBOLS**ORDER - len(found)
+    assert len(contexts.hashes) == len(np.unique(found // SYMBOLS)) + 1
+
+
 def brute_measures(text):
     words = [w for w in "".join(" " if c in " \t\n\v\f\r" else c for c in text or "").split(" ") if w]
     inside = {i + k for i in range(len(words) - 2) for j in range(len(words) - 2) if i != j and words[i:i + 3] == words[j:j + 3]
@@ -92,7 +100,8 @@ def test_kneser_ney_equals_its_definition():
         own = seen.get(letter, 0)
         return (own - discounts[level][min(own, 3)] + taken * below) / sum(seen.values())
 
-    bits = kneser_ney(np.bincount(codes(text), minlength=SYMBOLS**ORDER)).reshape((SYMBOLS,) * ORDER)
+    model = kneser_ney(*np.unique(codes(text), return_counts=True))
+    bits = model[np.arange(SYMBOLS**ORDER)].reshape((SYMBOLS,) * ORDER)
     for gram in product((0, 1, 2, 26, 29, 31), repeat=ORDER):
         assert bits[gram] == pytest.approx(-np.log2(chance(gram[:-1], gram[-1], 0)), abs=1e-4)
 

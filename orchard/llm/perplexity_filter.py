@@ -86,7 +86,7 @@ class SortedHashes:
         hashes = self._hash(found)
         order = np.argsort(hashes)
         self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
-        self.values = np.append(values[order], 0).astype(np.float32)
+        self.values = np.append(values[order], 0.0)
         bits = len(found).bit_length() + 3
         self.shift = np.uint64(64 - bits)
         self.first = np.searchsorted(self.hashes[:-1], np.arange(2**bits, dtype=np.uint64) << self.shift).astype(np.int32)
@@ -117,11 +117,11 @@ class NgramBits:
     tables: list[tuple[SortedHashes, SortedHashes]]
 
     def __getitem__(self, found: np.ndarray) -> np.ndarray:
-        return self._bits(found, 0)
+        return self._bits(found, 0).astype(np.float32)
 
     def _bits(self, found: np.ndarray, level: int) -> np.ndarray:
         if level == ORDER:
-            return np.full(len(found), np.log2(SYMBOLS), np.float32)
+            return np.full(len(found), np.log2(SYMBOLS))
         seen, contexts = self.tables[level]
         bits, new = seen.find(found)
         if len(new):
@@ -277,8 +277,9 @@ def fit(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -
             long = np.array([len(t.encode("utf-8", "replace").split(None, LEAST_WORDS - 1)) >= LEAST_WORDS for t in texts], bool)
             return pd.Series(_mean_bits(texts.where(long), langs, latest.value)).astype("Float64")
 
-        spread = rows.select("lang", mean_bits("text", "lang").alias("bits")).filter("bits IS NOT NULL")
-        middle = {lang: q for lang, q in spread.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)).collect()}
+        spread = rows.select("lang", mean_bits("text", "lang").alias("bits"))
+        quartiles = spread.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)).collect()
+        middle = {lang: q for lang, q in quartiles if q}  # a filter on bits would compute them twice
     bands = {lang: (half - max(BELOW * (high - low), LEAST_BELOW), half, half + max(ABOVE * (high - low), LEAST_ABOVE))
              for lang, (low, half, high) in middle.items()}
     return QualityModel(bits, bands)

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
-from string import punctuation
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,29 +27,39 @@ from orchard.llm.texts import chunks, releasing, spaced_words
 BINS = 64
 #: Tokens that are packed together; more are packed in several rounds.
 ROUND_TOKENS = 2_000_000
-#: Words whose token ids a task keeps between batches, some 40 MB.
-REMEMBERED = 200_000
+#: Parts of words whose token ids a task keeps between batches, some 60 MB.
+REMEMBERED = 300_000
 #: Characters that are cut into words at once.
-CUT_AT_ONCE = 250_000
+CUT_AT_ONCE = 500_000
 SCHEMA = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
+#: Characters beyond the Latin letters and common signs, which have one small form
+#: each and never combine with others.
+_UNUSUAL = re.compile("[^\0-\u012f\u0131-\u017f\u2010-\u2027\u20ac]")
+_LETTERS = "".join(c for c in map(chr, range(0x180)) if c.isalpha() and c == c.lower())
+_SMALL = re.compile(f"[{_LETTERS} ]*")
+_PARTS = re.compile(f"[{_LETTERS}]+|[^{_LETTERS}\t-\r \x85\xa0][^\t-\r \x85\xa0]*")
+
 Piece = tuple[int, int, int]  # document, first token, length
 
 
 class Encoder(dict):
-    """Token ids of texts as little-endian unsigned 32-bit integers. As a dict
-    it holds those of each word seen, if white space and capitals never matter."""
+    """Token ids of texts as little-endian unsigned 32-bit integers. As a dict it
+    holds those of each part of a word seen, if white space and capitals never matter."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.normalizer = self.tokenizer.normalizer
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         split = ((config["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
         self.by_word = ((split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True)
                         and '"Lowercase"' in json.dumps(config["normalizer"]))
+        self.special = [token["content"].lower() for token in config["added_tokens"]]
+        self.older: dict[str, bytes] = {}
         end = config["model"].get("end_of_word_suffix")
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if end and piece.endswith(end)]] = True
@@ -57,34 +68,33 @@ class Encoder(dict):
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4") for x in found]
 
+    def _parts(self, text: str) -> list[str]:
+        """Parts of a text that are encoded alike wherever they stand: runs of small
+        letters, and what follows them up to a space. Where small letters could be
+        encoded otherwise than capitals, the parts are whole words as they are."""
+        small = text.lower()
+        if _UNUSUAL.search(text) or any(token in small for token in self.special):
+            return spaced_words(text)
+        return _PARTS.findall(small)
+
     def _learn(self, words: set[str]) -> None:
         """Encodes words by the hundred. Each word of letters has one token that
-        ends it, and so can be cut out again; others are encoded one by one.
-        Capitals count as small letters, and signs behind letters as a word of
-        their own."""
-        parts = {}
-        for word in words:
-            stem = word.rstrip(punctuation)
-            small = stem.lower()
-            if not stem.isascii():  # some capitals turn into a letter and a sign
-                small = stem if small.isalpha() else ""
-            if small.isalpha() and small != word:
-                parts[word] = small, word[len(stem):]
-        if parts:
-            rest = words.difference(parts)
-            self._learn(rest | {p for pair in parts.values() for p in pair if p and p not in self})
-            self.update((w, self[stem] + self[signs] if signs else self[stem]) for w, (stem, signs) in parts.items())
-            return
+        ends it, and so can be cut out again; others are encoded one by one."""
         plain = [w for w in words if w.isalpha()]
         groups = [plain[i:i + 100] for i in range(0, len(plain), 100)]
         alone = [w for w in words if not w.isalpha()]
         for start in range(0, len(groups), 50):
             part = groups[start:start + 50]
-            for group, ids in zip(part, self._encode([" ".join(g) for g in part])):
+            joined = [" ".join(g) for g in part]
+            if all(map(_SMALL.fullmatch, joined)):  # nothing to normalize, which takes a third of the time
+                self.tokenizer.normalizer = None
+            found = self._encode(joined)
+            self.tokenizer.normalizer = self.normalizer
+            for group, ids in zip(part, found):
                 cuts = np.flatnonzero(self.ends[ids]) + 1
                 if len(cuts) == len(group):
-                    data = ids.tobytes()
-                    self.update((w, data[4 * a:4 * b]) for w, a, b in zip(group, [0, *cuts.tolist()], cuts.tolist()))
+                    data, cuts = ids.tobytes(), (4 * cuts).tolist()
+                    self.update(zip(group, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
                 else:
                     alone += group
         for start in range(0, len(alone), 5000):
@@ -94,18 +104,15 @@ class Encoder(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [ids.tobytes() for ids in self._encode(texts)]
-        split = [spaced_words(t) for t in texts]
-        if len(self) >= REMEMBERED:  # the words in use stay
-            used = {w: self[w] for words in split for w in words if w in self}
+        split = [self._parts(t) for t in texts]
+        if len(self) >= REMEMBERED // 2:  # of the older half, what is met again stays
+            self.older = dict(self)
             self.clear()
-            self.update(used)
-        found = [list(map(self.get, words)) for words in split]
-        new = [[i for i, ids in enumerate(known) if ids is None] for known in found]
-        self._learn({words[i] for words, places in zip(split, new) for i in places})
-        for words, known, places in zip(split, found, new):
-            for i in places:
-                known[i] = self[words[i]]
-        return [b"".join(known) for known in found]
+        new = set(chain.from_iterable(split)).difference(self)
+        known = new & self.older.keys()
+        self.update((w, self.older[w]) for w in known)
+        self._learn(new - known)
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 def combinations(bins: int = BINS) -> np.ndarray:

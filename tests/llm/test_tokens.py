@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orchard.llm import packing
 from orchard.llm.packing import Encoder, non_negative_least_squares, pack, pack_documents
 from orchard.llm.sampled_pieces import Pieces, decode, encode_sampled, sample
 from orchard.llm.token_counts import TokenCounter, token_count
@@ -38,6 +39,24 @@ def test_other_tokenizers_encode_whole_texts(tokenizer):
     assert Encoder(path).encode(["two  words"])[0] == np.array(Tokenizer.from_file(path).encode("two  words").ids, "<u4").tobytes()
 
 
+def test_frequent_words_are_encoded_once(word_file, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 40)
+    encoder, asked = Encoder(word_file), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+    letters = "abcdefghijklmnopqrst"
+    for letter in letters:  # each text adds words, and every other one holds "Often," again
+        encoder.encode([" ".join(letter + x for x in letters[:12])])
+        encoder.encode(["Often, often OFTEN!"])
+    assert " ".join(asked).split().count("often") == 1
+
+
+def test_capitals_stay_capitals_in_special_tokens(word_file):
+    texts = ["a<|ENDOFTEXT|>b", "A<|endoftext|>B", "it'S b'll'x 9Th CAF\u00c9's \u0178\u00b5\u00aa\u2019T", "E\u0301 \u03a3\u03a3 \u0130x", "\u0100b \u4e2d"]
+    library = Tokenizer.from_file(word_file)
+    assert Encoder(word_file).encode(texts) == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_least_squares_meets_the_optimum():
     random = np.random.default_rng(0)
     a, b = random.random((8, 5)), random.random(8)

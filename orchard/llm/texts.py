@@ -32,16 +32,22 @@ def chunks(texts: Iterable[str | None], size: int = 1_000_000) -> Iterator[tuple
         yield start, held
 
 
+def release() -> None:
+    """Hands freed memory back to the system. Spark keeps a Python process for
+    later tasks, and with it all that its allocators still hold."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU library has it
+    if trim:
+        trim(0)
+
+
 def releasing(task: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]):
-    """The same task, which hands its freed memory back to the system at its end.
-    Spark keeps the process for later tasks, and with it all that its
-    allocators still hold."""
+    """The same task, which hands freed memory back before it begins, as earlier
+    tasks may have left some, and at its end."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU library has it
-        if trim:
-            trim(0)
+        release()
 
     return run
 

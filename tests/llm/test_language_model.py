@@ -2,10 +2,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.llm import context_tree
+from orchard.llm import context_tree, language_model
 from orchard.llm.language_model import score_texts
 
 
@@ -85,6 +86,22 @@ def test_counts_and_odd_rows(docs_of):
     assert score_texts(docs_of(rows[:1]), learn=F.lit(False)).first().score == pytest.approx(-12 * math.log10(256))
 
 
+def test_blocks_are_counted_and_sent_on_in_pieces(monkeypatch):
+    monkeypatch.setattr(language_model, "ROWS_AT_ONCE", 7)
+    monkeypatch.setattr(language_model, "KEYED_AT_ONCE", 20)
+    texts = [f"word{i % 9} the cat{i % 4}" for i in range(40)]
+    batches = [pd.DataFrame({"block": 3, "learn": [i % 3 > 0 for i in range(at, at + 10)], "text": texts[at:at + 10]}) for at in range(0, 40, 10)]
+    pieces = list(language_model._count_block(iter(batches)))
+    want = Counter()
+    for i, text in enumerate(texts):
+        named, _, codes, _ = language_model._keys([text])
+        for key in [*named.tolist(), *codes.tolist()]:
+            want[key] += i % 3 > 0
+    got = pd.concat(pieces)
+    assert len(pieces) > 5 and got["key"].is_unique and set(got["block"]) == {3}
+    assert dict(zip(got["key"], got["n"])) == want
+
+
 def test_predicts_unseen_texts_better_than_word_counts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     total = score_texts(docs, F.col("doc_id") % 7 != 2).filter("NOT learnt").agg(F.sum("score"), F.sum("base_score")).first()

@@ -56,3 +56,13 @@ def test_outings_end_after_the_gap(make_df):
     given = make_df([(str(i), "o", t, "" if i else "x") for i, t in enumerate(times)], "photo_id string, owner string, date_taken string, place_id string")
     assert rows_of(photos.sessions_of(photos.stops_of(given))) == [
         ("o", "2015-03-29 00:30:00", "2015-03-29 06:29:59", 2, 1), ("o", "2015-03-29 12:29:59", "2015-03-29 12:29:59", 1, 0)]
+
+
+def test_larger_blocks_are_sent_to_fewer_others(spark, monkeypatch):
+    weights = spark.range(2000).selectExpr("id AS item", "explode(array(id % 50, 50 + id % 7)) AS term", "1.0 + id % 3 AS weight")
+    whole = rows_of(cosine.most_similar(weights, 3))
+    sizes = []
+    monkeypatch.setattr(cosine, "checkpoint", lambda df: sizes.append(df.groupBy("block").count().count()) or df)
+    monkeypatch.setattr(cosine, "SLICE_ITEMS", 300)
+    monkeypatch.setattr(cosine, "LEAST_ITEMS", 100)
+    assert rows_of(cosine.most_similar(weights, 3)) == whole and sizes == [8]

@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Rows multiplied at once.
 BLOCK_ROWS = 256
@@ -30,15 +31,34 @@ def layers_of(weights: np.ndarray, sizes: list[int]) -> list[tuple[np.ndarray, n
     return found
 
 
+def outputs(weights: np.ndarray, sizes: list[int], x: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The values that enter each layer, and the logarithms of the classes' probabilities."""
+    *inner, (matrix, bias) = layers_of(weights, sizes)
+    values = [x]
+    for m, b in inner:
+        values.append((np.tanh((values[-1] @ m + b) / 2) + 1) / 2)
+    out = (values[-1] @ matrix + bias).astype(float)
+    out -= out.max(axis=1, keepdims=True)
+    return values, out - np.log(np.exp(out).sum(axis=1, keepdims=True))
+
+
+def probabilities(features: Column, weights: np.ndarray, sizes: list[int]) -> Column:
+    """Probability of each class, in double precision; a block of rows is multiplied at once."""
+
+    @F.pandas_udf("array<double>")
+    def scores(rows: pd.Series) -> pd.Series:
+        found = []
+        for i in range(0, len(rows), BLOCK_ROWS):
+            found += list(np.exp(outputs(weights, sizes, np.stack(rows.iloc[i:i + BLOCK_ROWS]))[1]))
+        return pd.Series(found, dtype=object)
+
+    return scores(features)
+
+
 def add_gradient(total: np.ndarray, weights: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray) -> float:
     """Adds the gradient of the rows' cross-entropy to ``total``; returns their loss."""
     layers, sums = layers_of(weights, sizes), layers_of(total, sizes)
-    values = [x]
-    for matrix, bias in layers[:-1]:
-        values.append((np.tanh((values[-1] @ matrix + bias) / 2) + 1) / 2)
-    out = (values[-1] @ layers[-1][0] + layers[-1][1]).astype(float)
-    out -= out.max(axis=1, keepdims=True)
-    logs = out - np.log(np.exp(out).sum(axis=1, keepdims=True))
+    values, logs = outputs(weights, sizes, x)
     rows = np.arange(len(y))
     error = np.exp(logs)
     error[rows, y] -= 1

@@ -49,6 +49,18 @@ def test_mllib_and_the_fit_agree_on_the_loss(spark):
     assert network.add_gradient(np.zeros(WEIGHTS), w, SIZES, x, np.arange(5) % 3) == pytest.approx(-np.log(chances).sum())
 
 
+def test_probabilities_equal_those_of_mllib(spark):
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.functions import array_to_vector
+    r = np.random.default_rng(4)
+    w, x = r.normal(size=WEIGHTS), r.normal(size=(600, 3))
+    df = spark.createDataFrame([(float(i % 3), v.tolist()) for i, v in enumerate(x)], "label double, x array<double>")
+    df = df.coalesce(1).withColumn("features", array_to_vector("x"))
+    model = MultilayerPerceptronClassifier(layers=SIZES, maxIter=0, initialWeights=Vectors.dense(w)).fit(df)
+    found = model.transform(df).withColumn("p", network.probabilities(df["x"], w, SIZES)).collect()
+    assert np.array([f.p for f in found]) == pytest.approx(np.array([f.probability for f in found]), abs=1e-12)
+
+
 def test_unknown_labels_are_refused(spark):
     rows = spark.createDataFrame([(11, [1.0, 2.0])], "label int, x array<double>")
     with pytest.raises(Exception, match="labels must be whole numbers"):

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from orchard.operators import class_mean, evaluation
 from orchard.plans import vectors as V
@@ -34,6 +35,20 @@ def test_metrics_example(spark):
     assert len(cm) == 9 and sum(r.n for r in cm) == 5
 
 
+def test_a_report_makes_each_prediction_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def predict(x):
+        made.add(1)
+        return x % 3 if x < 90 else None
+
+    df = spark.range(100).select((F.col("id") % 2).cast("int").alias("label"), predict("id").alias("predicted_label"))
+    report = {r.label: (r.tp, r.fp, r.fn, r.support) for r in evaluation.class_report(df).collect()}
+    assert report == {0: (15, 15, 35, 50), 1: (15, 15, 35, 50), 2: (0, 30, 0, 0), None: (0, 10, 0, 0)}
+    assert made.value == 100
+
+
 @pytest.mark.parametrize("name", ["class_mean_scores", "classify_vectors", "vector_holdout_split",
                                   "class_mean_model", "vector_overall_metrics",
                                   "vector_confusion_matrix", "vector_classifier_evaluation"])
